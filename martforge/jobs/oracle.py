@@ -1,0 +1,16 @@
+"""Reference SQL (DuckDB dialect) stating what some jobs return, over the source tables as views.
+
+Each statement lives in ``<job name>.sql`` beside the job modules; tests run
+it in DuckDB over the same Parquet tables and compare it with the job.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def oracle_queries() -> dict[str, str]:
+    """Job name → DuckDB SQL, for every job that has a reference statement."""
+    folder = resources.files("martforge.jobs")
+    return {entry.name[:-4]: entry.read_text(encoding="utf-8")
+            for entry in folder.iterdir() if entry.name.endswith(".sql")}
