@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from martforge.functions.normalize import blank_as_empty, blank_to_null, date_key, iso_weekday, full_name
 from martforge.operators.dedupe import first_by_key
-from martforge.operators.keys import assign_surrogate_keys, max_key
+from martforge.operators.keys import assign_surrogate_keys
 
 # Attributes a customer version is compared on; null and '' compare equal.
 CUSTOMER_TRACKED = ["customer_name", "email", "city", "state", "country"]
@@ -56,7 +56,7 @@ def upsert_type1(current: DataFrame, updates: DataFrame, key: str, surrogate: st
     new_rows = joined.filter(F.col(f"_old_{key}").isNull()) \
         .select(*[(F.col(c) if c in updates.columns else F.lit(None).cast(current.schema[c].dataType)).alias(c)
                   for c in columns if c != surrogate])
-    numbered = assign_surrogate_keys(new_rows, [key], surrogate, start_after=max_key(current, surrogate))
+    numbered = assign_surrogate_keys(new_rows, [key], surrogate, start_after=current)
     return existing.unionByName(numbered.select(*columns))
 
 
@@ -159,7 +159,7 @@ def scd2_merge(current: DataFrame, incoming: DataFrame, run_ts: datetime, key: s
         key, *[(blank_to_null(c) if c in blank_as_null else F.col(c)).alias(c) for c in tracked],
         run.alias("start_date"), F.lit(None).cast("timestamp").alias("end_date"),
         F.lit(True).alias("is_current"))
-    numbered = assign_surrogate_keys(opened, [key], surrogate, start_after=max_key(current, surrogate))
+    numbered = assign_surrogate_keys(opened, [key], surrogate, start_after=current)
     table = next_current.unionByName(numbered.select(*current.columns))
     return Type2Result(table=table, closed=closed, inserted=numbered.select(*current.columns))
 

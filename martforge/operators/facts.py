@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martforge.functions.normalize import date_key
-from martforge.operators.keys import assign_surrogate_keys, max_key
+from martforge.operators.keys import assign_surrogate_keys
 
 FACT_KEY = ["sale_pk", "order_detail_id"]
 
@@ -77,5 +77,5 @@ def fact_rows(headers: DataFrame, lines: DataFrame, channel: str, dim_product: D
 def new_fact_rows(existing: DataFrame, candidates: DataFrame, run_ts: datetime, columns: list[str]) -> DataFrame:
     """Candidates whose (sale_pk, order_detail_id) is not loaded yet, numbered after the current maximum."""
     fresh = candidates.join(existing.select(*FACT_KEY), FACT_KEY, "left_anti")
-    numbered = assign_surrogate_keys(fresh, FACT_KEY, "sale_sk", start_after=max_key(existing, "sale_sk"))
+    numbered = assign_surrogate_keys(fresh, FACT_KEY, "sale_sk", start_after=existing)
     return numbered.withColumn("load_ts", F.lit(run_ts).cast("timestamp")).select(*columns)

@@ -35,11 +35,14 @@ def max_key(df: DataFrame, column: str) -> int:
 
 
 def assign_surrogate_keys(df: DataFrame, order_by: Sequence[str], key_column: str,
-                          start_after: int = 0, partitions: int | None = None) -> DataFrame:
+                          start_after: int | DataFrame = 0, partitions: int | None = None) -> DataFrame:
     """Add ``key_column`` = ``start_after`` + 1, 2, ... in ``order_by`` order.
 
-    ``order_by`` must identify rows uniquely for the numbering to be
-    reproducible; the result does not depend on how the input is split.
+    ``start_after`` is a number, or the current table (its maximum
+    ``key_column``, 0 when empty, is then read in the same job as the
+    per-partition counts). ``order_by`` must identify rows uniquely for the
+    numbering to be reproducible; the result does not depend on how the input
+    is split.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
@@ -52,7 +55,14 @@ def assign_surrogate_keys(df: DataFrame, order_by: Sequence[str], key_column: st
         .checkpoint(eager=True)
     )
     part = F.shiftright(F.col("_row_id"), _PARTITION_BITS)
-    counts = dict(numbered.groupBy(part.alias("p")).count().collect())
+    counts_df = numbered.groupBy(part.alias("p")).agg(F.count(F.lit(1)).alias("n"))
+    if isinstance(start_after, DataFrame):
+        current_max = start_after.agg(F.lit(-1).cast("long").alias("p"),
+                                      F.coalesce(F.max(key_column), F.lit(0)).cast("long").alias("n"))
+        counts_df = counts_df.unionByName(current_max)
+    counts = dict((int(r["p"]), int(r["n"])) for r in counts_df.collect())
+    if isinstance(start_after, DataFrame):
+        start_after = counts.pop(-1)
     offsets, running = {}, 0
     for p in sorted(counts):
         offsets[p] = running

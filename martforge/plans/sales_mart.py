@@ -17,7 +17,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from martforge import schemas
@@ -29,6 +29,7 @@ from martforge.operators.dimensions import (
     scd2_merge, upsert_type1,
 )
 from martforge.operators.facts import fact_rows, new_fact_rows
+from martforge.plans.concurrent import run_concurrently
 from martforge.plans.store import FACT_TABLES, MartStore
 from martforge.sources.tables import Sources
 
@@ -87,53 +88,67 @@ def run_sales_mart(spark: SparkSession, sources: Sources, mart_dir: str, cutoff:
         cutoff = state.last_run or DEFAULT_CUTOFF
     report = RunReport(run_id=run_id, cutoff=cutoff)
     try:
-        # 1. Extract and stage: each extract is computed once per run.
-        for name, df in build_extracts(sources, cutoff).items():
-            report.extracted[name] = store.write(df, store.staging_path(name, run_id))
+        # 1. Extract and stage: each extract is computed once per run (the six at once).
+        extracts = build_extracts(sources, cutoff)
+        headers_stats = Observation()
+        extracts["headers"] = extracts["headers"].observe(
+            headers_stats, F.max("order_date").alias("max_order_date"))
+        report.extracted = run_concurrently({
+            name: (lambda name=name, df=df: store.write(df, store.staging_path(name, run_id)))
+            for name, df in extracts.items()})
+        loaded_max = headers_stats.get.get("max_order_date")
         staged = {name: store.read_staging(name, schema, run_id) for name, schema in EXTRACT_SCHEMAS.items()}
 
-        # 2. Dimensions, each from the previous run's copy.
+        # 2. Dimensions, each from the previous run's copy (independent of each other).
         prev = run_id - 1
-        dims = {
-            "dim_product": upsert_type1(store.read("dim_product", prev), product_updates(staged["products"]),
-                                        "product_pk", "product_sk"),
-            "dim_reseller": upsert_type1(store.read("dim_reseller", prev), reseller_updates(staged["resellers"]),
-                                         "reseller_pk", "reseller_sk"),
-            "dim_salesperson": upsert_type1(store.read("dim_salesperson", prev),
-                                            salesperson_updates(staged["salespersons"]), "salesperson_pk"),
-            "dim_customer": scd2_merge(store.read("dim_customer", prev), customer_incoming(staged["customers"]),
-                                       run_ts).table,
-            "dim_date": populate_dim_date(store.read("dim_date", prev), staged["headers"]),
+        builders = {
+            "dim_product": lambda: upsert_type1(store.read("dim_product", prev), product_updates(staged["products"]),
+                                                "product_pk", "product_sk"),
+            "dim_reseller": lambda: upsert_type1(store.read("dim_reseller", prev),
+                                                 reseller_updates(staged["resellers"]), "reseller_pk", "reseller_sk"),
+            "dim_salesperson": lambda: upsert_type1(store.read("dim_salesperson", prev),
+                                                    salesperson_updates(staged["salespersons"]), "salesperson_pk"),
+            "dim_customer": lambda: scd2_merge(store.read("dim_customer", prev),
+                                               customer_incoming(staged["customers"]), run_ts).table,
+            "dim_date": lambda: populate_dim_date(store.read("dim_date", prev), staged["headers"]),
         }
-        for table, df in dims.items():
-            report.dimension_rows[table] = store.write_table(df, table, run_id)
-        current = {table: store.read(table, run_id) for table in dims}
+        report.dimension_rows = run_concurrently({
+            table: (lambda table=table, build=build: store.write_table(build(), table, run_id))
+            for table, build in builders.items()})
+        current = {table: store.read(table, run_id) for table in builders}
 
-        # 3. Facts: append the lines not loaded yet.
-        for table, channel, party in (("fact_internet_sales", "internet", "dim_customer"),
-                                      ("fact_reseller_sales", "reseller", "dim_reseller")):
+        # 3. Facts: append the lines not loaded yet (both facts at once).
+        def append(table: str, channel: str, party: str) -> int:
             candidates = fact_rows(staged["headers"], staged["items"], channel, current["dim_product"],
                                    current[party])
             existing = store.read_facts(table, prev)
             fresh = new_fact_rows(existing, candidates, run_ts, schemas.MART_TABLES[table].fieldNames())
-            report.appended[table] = store.write_table(fresh, table, run_id)
+            return store.write_table(fresh, table, run_id)
+
+        report.appended = run_concurrently({
+            "fact_internet_sales": lambda: append("fact_internet_sales", "internet", "dim_customer"),
+            "fact_reseller_sales": lambda: append("fact_reseller_sales", "reseller", "dim_reseller"),
+        })
 
         # 4. Integrity of what readers would see after this run.
         if checks:
             mart = dict(current)
             mart.update({t: store.read_facts(t, run_id) for t in FACT_TABLES})
             mart["control_loads"] = store.control_table()
-            problems = check_keys(mart).limit(5).collect() + check_foreign_keys(mart).limit(5).collect()
+            found = run_concurrently({
+                "keys": lambda: check_keys(mart).limit(5).collect(),
+                "foreign_keys": lambda: check_foreign_keys(mart).limit(5).collect(),
+            })
+            problems = found["keys"] + found["foreign_keys"]
             if problems:
                 raise IntegrityError(f"integrity check failed: {[p.asDict() for p in problems]}")
 
         # 5. Bookmark and control row, last.
-        loaded_max = staged["headers"].agg(F.max("order_date")).first()[0]
         bookmark = max([d for d in (state.last_run, loaded_max) if d is not None], default=None)
         report.bookmark = bookmark
         rows_loaded = sum(report.appended.values())
         report.control = store.record(process_name, bookmark, sum(report.extracted.values()), rows_loaded,
-                                      "OK", f"Loaded {rows_loaded} rows", run_id)
+                                      "OK", f"Loaded {rows_loaded} rows", run_id, entry=state.entry + 1)
         return report
     except Exception as error:
         store.record(process_name, state.last_run, 0, 0, "ERROR", str(error)[:4000], state.run_id)

@@ -37,6 +37,7 @@ class ControlState:
 
     run_id: int = 0
     last_run: datetime | None = None
+    entry: int = 0
 
 
 class MartStore:
@@ -115,16 +116,30 @@ class MartStore:
             .select(*schemas.CONTROL_LOADS.fieldNames())
 
     def committed(self, process_name: str) -> ControlState:
-        row = self.control_table().filter(F.col("process_name") == process_name) \
-            .select("run_id", F.col("last_run").cast("timestamp_ntz").alias("last_run")).first()
-        if row is None:
-            return ControlState()
-        return ControlState(run_id=int(row["run_id"] or 0), last_run=row["last_run"])
+        """The process's committed run and bookmark, and the last control entry number (one small read)."""
+        log = self._control_log()
+        latest = Window.partitionBy("process_name").orderBy(F.col("entry").desc())
+        rows = log.withColumn("_rank", F.row_number().over(latest)) \
+            .filter((F.col("_rank") == 1) & (F.col("process_name") == process_name)) \
+            .select("run_id", F.col("last_run").cast("timestamp_ntz").alias("last_run"), "entry") \
+            .unionByName(log.agg(F.lit(None).cast("long").alias("run_id"),
+                                 F.lit(None).cast("timestamp_ntz").alias("last_run"),
+                                 F.coalesce(F.max("entry"), F.lit(0)).cast("long").alias("entry"))) \
+            .collect()
+        last_entry = max(int(r["entry"] or 0) for r in rows)
+        mine = [r for r in rows if r["run_id"] is not None]
+        if not mine:
+            return ControlState(entry=last_entry)
+        return ControlState(run_id=int(mine[0]["run_id"]), last_run=mine[0]["last_run"], entry=last_entry)
 
     def record(self, process_name: str, last_run: datetime | None, rows_extracted: int, rows_loaded: int,
-               status: str, message: str, run_id: int) -> DataFrame:
-        """Append the process's new control row (the upsert of the audit row) and return it."""
-        entry = (self._control_log().agg(F.max("entry")).first()[0] or 0) + 1
+               status: str, message: str, run_id: int, entry: int | None = None) -> DataFrame:
+        """Append the process's new control row (the upsert of the audit row) and return it.
+
+        ``entry`` numbers the write; by default it follows the last one in the log.
+        """
+        if entry is None:
+            entry = (self._control_log().agg(F.max("entry")).first()[0] or 0) + 1
         instant = last_run.replace(tzinfo=timezone.utc) if last_run is not None and last_run.tzinfo is None \
             else last_run
         row = [(process_name, instant, int(rows_extracted), int(rows_loaded), status, message, int(run_id), entry)]
