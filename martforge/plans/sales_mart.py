@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from martforge import schemas
 from martforge.config import DEFAULT_CUTOFF, DEFAULT_RUN_TS, PROCESS_NAME, prepare_session
 from martforge.operators import extracts as X
-from martforge.operators.checks import check_foreign_keys, check_keys
+from martforge.operators.checks import check_appended_facts, check_foreign_keys, check_keys
 from martforge.operators.dimensions import (
     customer_incoming, populate_dim_date, product_updates, reseller_updates, salesperson_updates,
     scd2_merge, upsert_type1,
@@ -130,14 +130,18 @@ def run_sales_mart(spark: SparkSession, sources: Sources, mart_dir: str, cutoff:
             "fact_reseller_sales": lambda: append("fact_reseller_sales", "reseller", "dim_reseller"),
         })
 
-        # 4. Integrity of what readers would see after this run.
+        # 4. Integrity of what readers would see after this run: the dimensions whole, the facts
+        #    through the rows this run appended (earlier rows were checked by earlier runs).
         if checks:
-            mart = dict(current)
-            mart.update({t: store.read_facts(t, run_id) for t in FACT_TABLES})
-            mart["control_loads"] = store.control_table()
+            appended = {t: store.read_facts_of_run(t, run_id) for t in FACT_TABLES}
+            previous = {t: store.read_facts(t, prev) for t in FACT_TABLES}
+            dimensions = dict(current)
+            dimensions["control_loads"] = store.control_table()
+            scoped = dict(dimensions, **appended)
             found = run_concurrently({
-                "keys": lambda: check_keys(mart).limit(5).collect(),
-                "foreign_keys": lambda: check_foreign_keys(mart).limit(5).collect(),
+                "keys": lambda: check_keys(dimensions).unionByName(
+                    check_appended_facts(previous, appended, dimensions)).limit(5).collect(),
+                "foreign_keys": lambda: check_foreign_keys(scoped).limit(5).collect(),
             })
             problems = found["keys"] + found["foreign_keys"]
             if problems:

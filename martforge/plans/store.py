@@ -71,6 +71,12 @@ class MartStore:
         paths = [self.path(table, r) for r in range(1, up_to_run + 1)]
         return self.spark.read.schema(schemas.MART_TABLES[table]).parquet(*paths)
 
+    def read_facts_of_run(self, table: str, run_id: int) -> DataFrame:
+        """The rows a fact table gained in run ``run_id`` alone."""
+        if run_id <= 0:
+            return self.empty(table)
+        return self.spark.read.schema(schemas.MART_TABLES[table]).parquet(self.path(table, run_id))
+
     def read_staging(self, extract: str, schema, run_id: int) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.staging_path(extract, run_id))
 

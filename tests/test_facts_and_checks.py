@@ -97,3 +97,15 @@ def test_checks_find_violations(spark):
     assert ("dim_customer", "customer_pk", "current", "101", 2) in keys
     dangling = {(r["column_name"], r["sale_sk"], r["key_value"]) for r in check_foreign_keys(tables).collect()}
     assert dangling == {("customer_sk", 2, 99)}
+
+
+def test_appended_fact_checks(spark):
+    row = lambda sk: (sk, 1, sk, 20240102, None, None, 1, D(1), D(1), D(1), D(1), D(1), RUN)
+    earlier = spark.createDataFrame([row(1), row(2)], schemas.FACT_INTERNET_SALES)
+    good = spark.createDataFrame([row(3), row(4)], schemas.FACT_INTERNET_SALES)
+    reused = spark.createDataFrame([row(2), row(5), row(5)], schemas.FACT_INTERNET_SALES)
+    from martforge.operators.checks import check_appended_facts
+    fact = "fact_internet_sales"
+    assert check_appended_facts({fact: earlier}, {fact: good}, {}).count() == 0
+    found = {(r["check"], r["key_value"]) for r in check_appended_facts({fact: earlier}, {fact: reused}, {}).collect()}
+    assert found == {("duplicate", "5"), ("duplicate", "2")}
