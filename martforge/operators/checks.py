@@ -46,12 +46,6 @@ def _duplicates(df: DataFrame, table: str, column: str) -> DataFrame:
                     F.col("count").alias("n")))
 
 
-def _nulls(df: DataFrame, table: str, column: str) -> DataFrame:
-    return (df.agg(F.count_if(F.col(column).isNull()).alias("n")).filter(F.col("n") > 0)
-            .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-                    F.lit("null").alias("check"), F.lit(None).cast("string").alias("key_value"), "n"))
-
-
 def _current(df: DataFrame, table: str, key: str) -> DataFrame:
     return (df.filter(F.col("is_current")).groupBy(key).count().filter(F.col("count") > 1)
             .select(F.lit(table).alias("table_name"), F.lit(key).alias("column_name"),
@@ -59,18 +53,33 @@ def _current(df: DataFrame, table: str, key: str) -> DataFrame:
                     F.col("count").alias("n")))
 
 
+def _nulls_of(df: DataFrame, table: str, columns: list[str]) -> DataFrame:
+    """Null counts of several columns of one table in a single pass, one row per column with nulls."""
+    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
+    rows = F.explode(F.array(*[
+        F.struct(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"), F.lit("null").alias("check"),
+                 F.lit(None).cast("string").alias("key_value"), F.col(c).cast("long").alias("n"))
+        for c in columns]))
+    return counts.select(rows.alias("v")).select("v.*").filter(F.col("n") > 0)
+
+
 def check_keys(tables: dict) -> DataFrame:
     """Violations of primary keys, unique natural keys, required columns and single current versions."""
-    parts = []
+    must_be_present, must_be_unique = {}, {}
     for table, column in PRIMARY_KEYS:
-        if table in tables:
-            parts += [_duplicates(tables[table], table, column), _nulls(tables[table], table, column)]
+        must_be_present.setdefault(table, []).append(column)
+        must_be_unique.setdefault(table, []).append(column)
     for table, column in UNIQUE_KEYS:
-        if table in tables:
-            parts.append(_duplicates(tables[table], table, column))
+        must_be_unique.setdefault(table, []).append(column)
     for table, column in REQUIRED:
+        must_be_present.setdefault(table, []).append(column)
+    parts = []
+    for table, columns in must_be_present.items():
+        if table in tables:
+            parts.append(_nulls_of(tables[table], table, columns))
+    for table, columns in must_be_unique.items():
         if table in tables:
-            parts.append(_nulls(tables[table], table, column))
+            parts += [_duplicates(tables[table], table, c) for c in columns]
     if "dim_customer" in tables:
         parts.append(_current(tables["dim_customer"], "dim_customer", "customer_pk"))
     return reduce(DataFrame.unionByName, parts)
@@ -99,7 +108,7 @@ def check_appended_facts(previous_facts: dict, appended: dict, tables: dict) ->
     """
     parts = []
     for fact, rows in appended.items():
-        parts += [_duplicates(rows, fact, "sale_sk"), _nulls(rows, fact, "sale_sk")]
+        parts += [_duplicates(rows, fact, "sale_sk"), _nulls_of(rows, fact, ["sale_sk"])]
         tagged = rows.select("sale_sk", F.lit(True).alias("_new")).unionByName(
             previous_facts[fact].select("sale_sk", F.lit(False).alias("_new")))
         overlap = tagged.agg(F.min(F.when(F.col("_new"), F.col("sale_sk"))).alias("_min"),

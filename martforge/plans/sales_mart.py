@@ -117,7 +117,8 @@ def run_sales_mart(spark: SparkSession, sources: Sources, mart_dir: str, cutoff:
             for table, build in builders.items()})
         current = {table: store.read(table, run_id) for table in builders}
 
-        # 3. Facts: append the lines not loaded yet (both facts at once).
+        # 3. Facts: append the lines not loaded yet (both facts at once). The dimensions' own key
+        #    checks need nothing from the facts, so they run alongside.
         def append(table: str, channel: str, party: str) -> int:
             candidates = fact_rows(staged["headers"], staged["items"], channel, current["dim_product"],
                                    current[party])
@@ -125,27 +126,31 @@ def run_sales_mart(spark: SparkSession, sources: Sources, mart_dir: str, cutoff:
             fresh = new_fact_rows(existing, candidates, run_ts, schemas.MART_TABLES[table].fieldNames())
             return store.write_table(fresh, table, run_id)
 
-        report.appended = run_concurrently({
+        dimensions = dict(current)
+        dimensions["control_loads"] = store.control_table()
+        steps = {
             "fact_internet_sales": lambda: append("fact_internet_sales", "internet", "dim_customer"),
             "fact_reseller_sales": lambda: append("fact_reseller_sales", "reseller", "dim_reseller"),
-        })
+        }
+        if checks:
+            steps["dimension_checks"] = lambda: check_keys(dimensions).limit(5).collect()
+        done = run_concurrently(steps)
+        report.appended = {t: done[t] for t in FACT_TABLES}
+        problems = done.get("dimension_checks", [])
 
-        # 4. Integrity of what readers would see after this run: the dimensions whole, the facts
-        #    through the rows this run appended (earlier rows were checked by earlier runs).
+        # 4. Integrity of the facts through the rows this run appended (earlier rows were checked by
+        #    earlier runs, facts only grow and dimension keys are never removed).
         if checks:
             appended = {t: store.read_facts_of_run(t, run_id) for t in FACT_TABLES}
             previous = {t: store.read_facts(t, prev) for t in FACT_TABLES}
-            dimensions = dict(current)
-            dimensions["control_loads"] = store.control_table()
             scoped = dict(dimensions, **appended)
             found = run_concurrently({
-                "keys": lambda: check_keys(dimensions).unionByName(
-                    check_appended_facts(previous, appended, dimensions)).limit(5).collect(),
+                "keys": lambda: check_appended_facts(previous, appended, dimensions).limit(5).collect(),
                 "foreign_keys": lambda: check_foreign_keys(scoped).limit(5).collect(),
             })
-            problems = found["keys"] + found["foreign_keys"]
-            if problems:
-                raise IntegrityError(f"integrity check failed: {[p.asDict() for p in problems]}")
+            problems = problems + found["keys"] + found["foreign_keys"]
+        if problems:
+            raise IntegrityError(f"integrity check failed: {[p.asDict() for p in problems]}")
 
         # 5. Bookmark and control row, last.
         bookmark = max([d for d in (state.last_run, loaded_max) if d is not None], default=None)
