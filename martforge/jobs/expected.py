@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return, over the source tables as views.
+"""Expected-result SQL (DuckDB dialect) stating what some jobs return, over the source tables as views.
 
 Each statement lives in ``<job name>.sql`` beside the job modules; tests run
 it in DuckDB over the same Parquet tables and compare it with the job. A
@@ -21,7 +21,7 @@ def _raw() -> dict[str, str]:
 
 def _expand(name: str, raw: dict[str, str], seen: tuple = ()) -> str:
     if name in seen:
-        raise ValueError(f"reference SQL {name} includes itself")
+        raise ValueError(f"expected-result SQL {name} includes itself")
     text = raw[name].strip()
     lines = text.splitlines()
     if not lines or not lines[0].startswith(_WITH):
@@ -34,7 +34,7 @@ def _expand(name: str, raw: dict[str, str], seen: tuple = ()) -> str:
     return f"WITH {ctes}\n{body}"
 
 
-def oracle_queries() -> dict[str, str]:
-    """Job name → DuckDB SQL, for every job that has a reference statement."""
+def expected_sql() -> dict[str, str]:
+    """Job name → DuckDB SQL, for every job that has an expected-result statement."""
     raw = _raw()
     return {name: _expand(name, raw) for name in sorted(raw)}

@@ -68,11 +68,18 @@ def product_updates(products_extract: DataFrame) -> DataFrame:
     return first_by_key(rows, "product_pk", ["product_name", "product_category", "list_price"])
 
 
-def reseller_updates(resellers_extract: DataFrame) -> DataFrame:
-    """Reseller extract → dimension rows: storeless rows dropped, one per store, territory as country."""
-    rows = resellers_extract.filter(F.col("store_id").isNotNull()).select(
-        F.col("store_id").alias("reseller_pk"), F.col("store_name").alias("reseller_name"),
-        F.col("territory").alias("country"))
+def reseller_updates(resellers_extract: DataFrame, null_store_key: int | None = None) -> DataFrame:
+    """Reseller extract → dimension rows: one per store, territory stored as country.
+
+    Storeless rows are dropped, unless ``null_store_key`` is given: they then
+    become one reseller with that key (all storeless orders share it).
+    """
+    store = F.col("store_id")
+    if null_store_key is not None:
+        store = F.coalesce(store, F.lit(null_store_key).cast("long"))
+    rows = resellers_extract.select(
+        store.alias("reseller_pk"), F.col("store_name").alias("reseller_name"),
+        F.col("territory").alias("country")).filter(F.col("reseller_pk").isNotNull())
     return first_by_key(rows, "reseller_pk", ["reseller_name", "country"])
 
 

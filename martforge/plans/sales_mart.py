@@ -73,12 +73,14 @@ def build_extracts(sources: Sources, cutoff: datetime) -> dict:
 
 def run_sales_mart(spark: SparkSession, sources: Sources, mart_dir: str, cutoff: datetime | None = None,
                    run_ts: datetime = DEFAULT_RUN_TS, process_name: str = PROCESS_NAME,
-                   checks: bool = True) -> RunReport:
+                   checks: bool = True, null_store_key: int | None = None) -> RunReport:
     """Run one load of the mart at ``mart_dir``.
 
     ``cutoff`` overrides the bookmark; without one the run continues from the
     process's bookmark (inclusive), or from the far-past default on a first
-    run. ``run_ts`` stamps dimension versions and fact rows.
+    run. ``run_ts`` stamps dimension versions and fact rows. ``null_store_key``
+    (off by default) files orders without a store under one reseller of that
+    key instead of leaving them out of the reseller fact.
     """
     prepare_session(spark)
     store = MartStore(spark, mart_dir)
@@ -105,7 +107,8 @@ def run_sales_mart(spark: SparkSession, sources: Sources, mart_dir: str, cutoff:
             "dim_product": lambda: upsert_type1(store.read("dim_product", prev), product_updates(staged["products"]),
                                                 "product_pk", "product_sk"),
             "dim_reseller": lambda: upsert_type1(store.read("dim_reseller", prev),
-                                                 reseller_updates(staged["resellers"]), "reseller_pk", "reseller_sk"),
+                                                 reseller_updates(staged["resellers"], null_store_key),
+                                                 "reseller_pk", "reseller_sk"),
             "dim_salesperson": lambda: upsert_type1(store.read("dim_salesperson", prev),
                                                     salesperson_updates(staged["salespersons"]), "salesperson_pk"),
             "dim_customer": lambda: scd2_merge(store.read("dim_customer", prev),
@@ -121,7 +124,7 @@ def run_sales_mart(spark: SparkSession, sources: Sources, mart_dir: str, cutoff:
         #    checks need nothing from the facts, so they run alongside.
         def append(table: str, channel: str, party: str) -> int:
             candidates = fact_rows(staged["headers"], staged["items"], channel, current["dim_product"],
-                                   current[party])
+                                   current[party], null_store_key)
             existing = store.read_facts(table, prev)
             fresh = new_fact_rows(existing, candidates, run_ts, schemas.MART_TABLES[table].fieldNames())
             return store.write_table(fresh, table, run_id)

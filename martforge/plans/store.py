@@ -100,6 +100,21 @@ class MartStore:
     def write_table(self, df: DataFrame, table: str, run_id: int) -> int:
         return self.write(df.select(*schemas.MART_TABLES[table].fieldNames()), self.path(table, run_id))
 
+    def create_tables(self) -> list[str]:
+        """Create every mart table, empty and typed, if it does not exist yet (as run 0).
+
+        Existing tables are left alone, so this is safe to call before every
+        load; it returns the tables it created.
+        """
+        created = []
+        for table, schema in schemas.MART_TABLES.items():
+            path = f"{self.root}/control_loads/entry=0" if table == "control_loads" else self.path(table, 0)
+            if not self.exists(path):
+                self.spark.createDataFrame([], schema if table != "control_loads" else _CONTROL_LOG) \
+                    .write.mode("ignore").parquet(path)
+                created.append(table)
+        return created
+
     # -- control log -----------------------------------------------------
     def exists(self, path: str) -> bool:
         """Whether ``path`` exists, asked of the Hadoop file system that holds it."""

@@ -47,6 +47,28 @@ class Sources:
     def from_dir(cls, spark: SparkSession, source_dir: str, names=SOURCE_TABLES) -> "Sources":
         return cls({name: read_table(spark, source_dir, name) for name in names})
 
+    @classmethod
+    def from_jdbc(cls, spark: SparkSession, url: str, table_names: dict, split_keys: dict | None = None,
+                  properties: dict | None = None) -> "Sources":
+        """Source tables read from a relational database.
+
+        ``table_names`` maps each source table to its table (or subquery) in
+        the database. ``split_keys`` maps large tables to (key, lower, upper,
+        parts): they are read in ``parts`` parallel key ranges that cover every
+        row exactly once. Filters such as the extract cutoff are pushed into
+        the database query.
+        """
+        from martforge.sources.scan import read_jdbc_table
+        split_keys = split_keys or {}
+        tables = {}
+        for name, db_table in table_names.items():
+            if name in split_keys:
+                key, lower, upper, parts = split_keys[name]
+                tables[name] = read_jdbc_table(spark, url, db_table, key, lower, upper, parts, properties)
+            else:
+                tables[name] = spark.read.jdbc(url, db_table, properties=properties or {})
+        return cls(tables)
+
     def table(self, name: str) -> DataFrame:
         df = self.tables[name]
         if name == "order_headers" and self.until is not None:

@@ -109,3 +109,29 @@ def test_appended_fact_checks(spark):
     assert check_appended_facts({fact: earlier}, {fact: good}, {}).count() == 0
     found = {(r["check"], r["key_value"]) for r in check_appended_facts({fact: earlier}, {fact: reused}, {}).collect()}
     assert found == {("duplicate", "5"), ("duplicate", "2")}
+
+
+def test_storeless_orders_can_share_one_reseller_key(spark):
+    headers, lines = staged(spark)
+    product, _, _ = dims(spark)
+    from martforge.operators.dimensions import reseller_updates
+    extract = spark.createDataFrame([(7, "Store 7", "North"), (None, None, "South"), (None, None, "North")],
+                                    schemas.RESELLER_EXTRACT)
+    assert sorted(r["reseller_pk"] for r in reseller_updates(extract).collect()) == [7]
+    with_zero = {r["reseller_pk"]: r for r in reseller_updates(extract, null_store_key=0).collect()}
+    assert set(with_zero) == {0, 7} and with_zero[0]["country"] == "North"
+    reseller = spark.createDataFrame([(1, 7, "Store 7", "North"), (2, 0, None, "North")], schemas.DIM_RESELLER)
+    rows = {r["order_detail_id"]: r for r in
+            fact_rows(headers, lines, "reseller", product, reseller, null_store_key=0).collect()}
+    assert set(rows) == {11, 12, 13, 21, 31, 41, 51, 61}
+    assert rows[51]["reseller_sk"] == 2 and rows[21]["reseller_sk"] == 1
+
+
+def test_create_tables_is_idempotent(spark):
+    import tempfile
+    from martforge.plans.store import MartStore
+    store = MartStore(spark, tempfile.mkdtemp(prefix="mart-"))
+    assert len(store.create_tables()) == 8
+    assert store.create_tables() == []
+    assert spark.read.parquet(store.path("dim_customer", 0)).schema == schemas.DIM_CUSTOMER
+    assert store.committed("anything").run_id == 0
