@@ -17,8 +17,11 @@ from pyspark.sql import functions as F
 from martforge.functions.normalize import wall_clock
 
 # Source tables whose size is fixed by the business (a few dozen rows each,
-# whatever the order volume): they may always be broadcast.
+# whatever the order volume): they are broadcast to the joins that use them.
 FIXED_SIZE_TABLES = ("sales_territories", "state_provinces", "product_subcategories", "sales_staff")
+# Largest on-disk size at which a lookup table is broadcast by hint; beyond it
+# (or when the size cannot be measured) the join is left to the planner.
+BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
 GROWING_TABLES = ("order_headers", "order_details", "header_extract_text", "customer_accounts",
                   "persons", "addresses", "stores", "products")
@@ -31,6 +34,21 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
+def stored_size(df: DataFrame) -> int | None:
+    """Bytes of the files a file-based DataFrame reads (None when it reads no files, e.g. JDBC)."""
+    files = df.inputFiles()
+    if not files:
+        return None
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for f in files:
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        total += int(path.getFileSystem(conf).getFileStatus(path).getLen())
+    return total
+
+
 @dataclass(frozen=True)
 class Sources:
     """The source tables a load reads, plus an optional order-date upper bound.
@@ -76,10 +94,12 @@ class Sources:
         return df
 
     def lookup(self, name: str) -> DataFrame:
-        """A fixed-size lookup table, hinted for broadcast."""
+        """A fixed-size lookup table, hinted for broadcast once its files are measured to be small."""
         if name not in FIXED_SIZE_TABLES:
             raise ValueError(f"{name} is not a fixed-size lookup table")
-        return F.broadcast(self.tables[name])
+        df = self.tables[name]
+        size = stored_size(df)
+        return F.broadcast(df) if size is not None and size <= BROADCAST_LIMIT_BYTES else df
 
     def bounded(self, until: datetime | None) -> "Sources":
         """The same source seen with an order-date upper bound (or none)."""
