@@ -56,6 +56,11 @@ def is_missing(c) -> Column:
     return s.isNull() | (s == "") | (s == NULL_MARKER)
 
 
+def is_plain_decimal(c) -> Column:
+    """True for text that is a plain decimal number (optional minus, digits, optional fraction), trimmed."""
+    return strip_space(c).rlike(_PLAIN_DECIMAL)
+
+
 def parse_long(c) -> Column:
     """Text → bigint, truncating toward zero; null when it is not a number or does not fit 64 bits.
 

@@ -73,7 +73,7 @@ def normalize_timestamp(spark: SparkSession, source_dir: str) -> DataFrame:
 def excel_serial_to_timestamp(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct time texts that are plain decimal numbers, read as spreadsheet day serials."""
     values = _values(_header_text(spark, source_dir), TIME_COLUMNS) \
-        .filter(N.strip_space("value").rlike(r"^-?\d+(\.\d+)?$"))
+        .filter(N.is_plain_decimal("value"))
     return values.select("value", N.excel_serial_to_timestamp(N.strip_space("value")).alias("result"))
 
 

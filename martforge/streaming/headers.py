@@ -62,28 +62,39 @@ def daily_totals_stream(headers: DataFrame, lateness: str = ALLOWED_LATENESS) ->
 
 
 class DailyTotalsSink:
-    """Merge updated days into a versioned totals table: ``<root>/batch=<id>`` holds every day after batch id."""
+    """Merge updated days into a versioned totals table: ``<root>/batch=<id>`` holds every day after batch id.
+
+    Each batch reads only the newest earlier version (found by listing the
+    version folders), replaces the days the batch updated, and writes the
+    result under its own batch id, so a replayed batch rewrites the same folder.
+    """
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
 
+    def _versions(self, spark: SparkSession) -> list[int]:
+        jvm = spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.root)
+        fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(root):
+            return []
+        names = [status.getPath().getName() for status in fs.listStatus(root) if status.isDirectory()]
+        return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("batch="))
+
     def latest(self, spark: SparkSession) -> DataFrame:
-        versions = spark.read.parquet(self.root)
-        last = versions.agg(F.max("batch")).first()[0]
-        return versions.filter(F.col("batch") == last).drop("batch")
+        versions = self._versions(spark)
+        if not versions:
+            raise ValueError(f"no daily totals under {self.root}")
+        return spark.read.parquet(f"{self.root}/batch={versions[-1]}")
 
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
-        path = f"{self.root}/batch={batch_id}"
-        previous = None
-        if batch_id > 0:
-            earlier = spark.read.parquet(self.root).filter(F.col("batch") < batch_id)
-            last = earlier.agg(F.max("batch")).first()[0]
-            if last is not None:
-                previous = earlier.filter(F.col("batch") == last).drop("batch")
-        merged = updates if previous is None else previous.join(updates.select("date_key"), "date_key",
-                                                                "left_anti").unionByName(updates)
-        merged.write.mode("overwrite").parquet(path)
+        earlier = [v for v in self._versions(spark) if v < batch_id]
+        merged = updates
+        if earlier:
+            previous = spark.read.parquet(f"{self.root}/batch={earlier[-1]}")
+            merged = previous.join(updates.select("date_key"), "date_key", "left_anti").unionByName(updates)
+        merged.write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}")
 
 
 def start_daily_totals(headers: DataFrame, root: str, checkpoint_path: str, available_now: bool = True,
