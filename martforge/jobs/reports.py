@@ -112,3 +112,15 @@ def reseller_territory_conflicts(spark: SparkSession, source_dir: str, cutoff: d
 def store_name_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store names shared by several store ids."""
     return R.store_name_collisions(sources(spark, source_dir).table("stores"))
+
+
+def salesperson_quota_attainment(spark: SparkSession, source_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """Yearly sales of each salesperson against their quota."""
+    src = sources(spark, source_dir)
+    return R.salesperson_quota_attainment(X.extract_order_headers(src, cutoff), src.table("sales_staff"))
+
+
+def internet_sales_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Internet customers, orders and line revenue per year and customer country, from the mart."""
+    mart = first_load_tables(spark, source_dir)
+    return R.internet_sales_by_country(mart["fact_internet_sales"], mart["dim_customer"])

@@ -247,3 +247,30 @@ def customer_history_asof(dim_customer: DataFrame, at: datetime) -> DataFrame:
     valid = (F.col("start_date") <= t) & (F.col("end_date").isNull() | (t < F.col("end_date")))
     return dim_customer.filter(valid).select("customer_pk", "customer_sk", "city")
 
+
+
+def salesperson_quota_attainment(headers_extract: DataFrame, staff: DataFrame) -> DataFrame:
+    """Per salesperson and order year: orders, sales (total due), the salesperson's quota and its attainment.
+
+    Salespeople named on orders but missing from the staff table keep their
+    rows with a null quota; attainment is sales over quota, null without a
+    positive quota.
+    """
+    per_year = headers_extract.filter(F.col("sales_person_id").isNotNull() & F.col("order_date").isNotNull()) \
+        .groupBy("sales_person_id", F.year("order_date").alias("year")) \
+        .agg(F.count(F.lit(1)).alias("orders"), F.sum("totaldue").cast("decimal(28,4)").alias("sales"))
+    quotas = staff.select(F.col("business_entity_id").alias("sales_person_id"), "sales_quota")
+    joined = per_year.join(quotas, "sales_person_id", "left")
+    attainment = F.when(F.col("sales_quota") > 0, F.col("sales").cast("double") / F.col("sales_quota").cast("double"))
+    return joined.select("sales_person_id", "year", "orders", "sales", "sales_quota",
+                         F.round(attainment, 6).alias("attainment"))
+
+
+def internet_sales_by_country(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """Internet customers, orders and line revenue per order year and customer country."""
+    countries = dim_customer.select("customer_sk", "country")
+    rows = fact.join(countries, "customer_sk", "left") \
+        .withColumn("year", (F.col("date_key") / 10000).cast("int"))
+    return rows.groupBy("year", "country").agg(
+        F.countDistinct("customer_sk").alias("customers"), F.countDistinct("sale_pk").alias("orders"),
+        F.sum(F.col("quantity") * F.col("unit_price")).cast("decimal(38,4)").alias("line_revenue"))
