@@ -43,10 +43,13 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(["sales_order_id", "sales_order_detail_id"])
 
 
-def header_layout(headers: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Order headers (one row per order) with the customer's store, in the staging header layout."""
+def header_layout(headers: DataFrame, accounts: DataFrame, keep: tuple = ()) -> DataFrame:
+    """Order headers (one row per order) with the customer's store, in the staging header layout.
+
+    ``keep`` names extra columns to carry along (such as an arrival time).
+    """
     stores = accounts.select("customer_id", "store_id")
-    return headers.join(stores, "customer_id", "left").select(
+    return headers.join(stores, "customer_id", "left").select(*keep,
         F.col("sales_order_id").alias("order_id"),
         "order_date",
         F.col("online_order_flag").alias("online_order"),
@@ -63,9 +66,9 @@ def header_layout(headers: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
-def line_layout(lines: DataFrame) -> DataFrame:
-    """Order lines (one row per line) in the staging line layout."""
-    return lines.select(
+def line_layout(lines: DataFrame, keep: tuple = ()) -> DataFrame:
+    """Order lines (one row per line) in the staging line layout, with ``keep`` columns carried along."""
+    return lines.select(*keep,
         F.col("sales_order_id").alias("order_id"),
         F.col("sales_order_detail_id").alias("order_detail_id"),
         "product_id", "unit_price", "order_qty", "line_total",

@@ -52,19 +52,22 @@ def lookup_surrogate_key(df: DataFrame, dim: DataFrame, natural: str, dim_natura
 
 
 def fact_rows(headers: DataFrame, lines: DataFrame, channel: str, dim_product: DataFrame,
-              dim_party: DataFrame, null_store_key: int | None = None) -> DataFrame:
+              dim_party: DataFrame, null_store_key: int | None = None, line_join=None) -> DataFrame:
     """Fact rows of one channel from staged headers and lines (no sale_sk or load_ts yet).
 
     Lines without a header and headers without lines give no row; lookups
     that miss keep the row with a null key. With ``null_store_key``, orders
     without a store count as orders of that store, so every line reaches the
-    reseller fact (all storeless lines share one reseller key).
+    reseller fact (all storeless lines share one reseller key). ``line_join``
+    replaces the plain equi-join of lines and headers on ``order_id`` (for
+    example with an added time-range condition); it takes (lines, headers) and
+    returns their join with a single ``order_id`` column.
     """
     natural, party_sk = CHANNELS[channel]
     if null_store_key is not None:
         headers = headers.withColumn("store_id", F.coalesce("store_id", F.lit(null_store_key).cast("long")))
     routed = headers.filter(channel_predicate(channel))
-    joined = lines.join(routed, "order_id", "inner")
+    joined = lines.join(routed, "order_id", "inner") if line_join is None else line_join(lines, routed)
     joined = lookup_surrogate_key(joined, dim_product, "product_id", "product_pk", "product_sk")
     if channel == "internet":
         joined = lookup_surrogate_key(joined, dim_party, natural, "customer_pk", "customer_sk", current_only=True)

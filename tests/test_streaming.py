@@ -84,3 +84,25 @@ def test_daily_totals_stream_matches_batch(spark, sf001):
         F.count(F.lit(1)).alias("orders"), F.count_if(F.col("online_order_flag").eqNullSafe(True)).alias("online"),
         F.sum("total_due").cast("decimal(28,4)").alias("total"))
     assert got == sorted(tuple(r) for r in expected.collect())
+
+
+def test_bounded_gap_fact_stream_matches_batch(spark, sf001):
+    src = Sources.from_dir(spark, sf001)
+    mart = first_load_tables(spark, sf001)
+    landing = tempfile.mkdtemp(prefix="landing-")
+    # Files arrive in modified-date order, one per arrival year, lines and headers interleaved.
+    header_files = split_into_files(spark, src.order_headers, f"{landing}/h", 0, 0, by=F.year("modified_date"))
+    line_files = split_into_files(spark, src.order_details, f"{landing}/l", 0, 0, by=F.year("modified_date"))
+    work = tempfile.mkdtemp(prefix="stream-")
+    for i in range(max(len(header_files), len(line_files))):
+        for files, folder in ((line_files, f"{landing}/l"), (header_files, f"{landing}/h")):
+            if i < len(files):
+                shutil.copy(files[i], f"{folder}/part-{i:03d}.parquet")
+        headers = spark.readStream.schema(src.order_headers.schema).parquet(f"{landing}/h")
+        lines = spark.readStream.schema(src.order_details.schema).parquet(f"{landing}/l")
+        facts = sales_fact_stream(headers, lines, src.table("customer_accounts"), mart["dim_product"],
+                                  mart["dim_customer"], "internet", max_gap_days=401)
+        start_fact_stream(facts, f"{work}/facts", f"{work}/checkpoint").awaitTermination()
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{work}/facts").select(*COLUMNS).collect())
+    expected = sorted(tuple(r) for r in mart["fact_internet_sales"].select(*COLUMNS).collect())
+    assert got == expected
