@@ -75,3 +75,24 @@ def test_incremental_runs_equal_one_full_load(spark, sf001):
     assert second.cutoff == bookmark
     run_sales_mart(spark, src, full, run_ts=R1)
     assert fact_keys(MartStore(spark, inc), 2) == fact_keys(MartStore(spark, full), 1)
+
+
+def test_monthly_backfill_adds_each_month_once(spark, sf001):
+    from pyspark.sql import functions as F
+    from martforge.operators import extracts as X
+    from martforge.plans.backfill import backfill_months
+
+    src = Sources.from_dir(spark, sf001)
+    mart = tempfile.mkdtemp(prefix="mart-")
+    runs = {r["run_id"]: r for r in backfill_months(spark, src, mart, datetime(2021, 1, 1), 4).collect()}
+    headers = X.extract_order_headers(src).filter(F.col("order_date") < F.lit("2021-05-01").cast("timestamp_ntz"))
+    lines = X.extract_order_items(src).join(headers, "order_id")
+    month = F.month("order_date")
+    internet = dict(lines.filter(F.col("online_order").eqNullSafe(True)).groupBy(month).count().collect())
+    reseller = dict(lines.filter(F.col("store_id").isNotNull()).groupBy(month).count().collect())
+    for run_id in range(1, 5):
+        assert runs[run_id]["internet_rows"] == internet.get(run_id, 0)
+        assert runs[run_id]["reseller_rows"] == reseller.get(run_id, 0)
+    # Runs before the first order have no bookmark yet; afterwards it only moves forward.
+    last_dates = [runs[i]["last_run"] for i in range(1, 5) if runs[i]["last_run"] is not None]
+    assert last_dates and last_dates == sorted(last_dates) and last_dates[-1] < datetime(2021, 5, 1)
