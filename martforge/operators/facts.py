@@ -81,20 +81,25 @@ def fact_rows(headers: DataFrame, lines: DataFrame, channel: str, dim_product: D
     )
 
 
-def loaded_keys_of(existing: DataFrame, candidates: DataFrame) -> DataFrame:
+def loaded_keys_of(existing: DataFrame, candidates: DataFrame, batch_orders: DataFrame | None = None) -> DataFrame:
     """The loaded (sale_pk, order_detail_id) pairs of the orders in ``candidates``.
 
     The fact table only grows; a batch touches few of its orders. Reducing the
     loaded keys to the batch's orders first lets Spark broadcast the batch's
     order ids or push a runtime bloom filter into the fact scan, so the whole
-    key set is not shuffled on every run.
+    key set is not shuffled on every run. ``batch_orders`` (a ``sale_pk``
+    column covering the candidates' orders, such as the routed headers' ids)
+    saves recomputing the candidates for this.
     """
-    batch_orders = candidates.select("sale_pk").distinct()
+    if batch_orders is None:
+        batch_orders = candidates.select("sale_pk")
+    batch_orders = batch_orders.select("sale_pk").distinct()
     return existing.select(*FACT_KEY).join(batch_orders, "sale_pk", "left_semi")
 
 
-def new_fact_rows(existing: DataFrame, candidates: DataFrame, run_ts: datetime, columns: list[str]) -> DataFrame:
+def new_fact_rows(existing: DataFrame, candidates: DataFrame, run_ts: datetime, columns: list[str],
+                  batch_orders: DataFrame | None = None) -> DataFrame:
     """Candidates whose (sale_pk, order_detail_id) is not loaded yet, numbered after the current maximum."""
-    fresh = candidates.join(loaded_keys_of(existing, candidates), FACT_KEY, "left_anti")
+    fresh = candidates.join(loaded_keys_of(existing, candidates, batch_orders), FACT_KEY, "left_anti")
     numbered = assign_surrogate_keys(fresh, FACT_KEY, "sale_sk", start_after=existing)
     return numbered.withColumn("load_ts", F.lit(run_ts).cast("timestamp")).select(*columns)

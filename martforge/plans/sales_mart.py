@@ -28,7 +28,7 @@ from martforge.operators.dimensions import (
     customer_incoming, populate_dim_date, product_updates, reseller_updates, salesperson_updates,
     scd2_merge, upsert_type1,
 )
-from martforge.operators.facts import fact_rows, new_fact_rows
+from martforge.operators.facts import channel_predicate, fact_rows, new_fact_rows
 from martforge.plans.concurrent import run_concurrently
 from martforge.plans.store import FACT_TABLES, MartStore
 from martforge.sources.tables import Sources
@@ -126,7 +126,11 @@ def run_sales_mart(spark: SparkSession, sources: Sources, mart_dir: str, cutoff:
             candidates = fact_rows(staged["headers"], staged["items"], channel, current["dim_product"],
                                    current[party], null_store_key)
             existing = store.read_facts(table, prev)
-            fresh = new_fact_rows(existing, candidates, run_ts, schemas.MART_TABLES[table].fieldNames())
+            routed = staged["headers"]
+            if not (channel == "reseller" and null_store_key is not None):
+                routed = routed.filter(channel_predicate(channel))
+            orders = routed.select(F.col("order_id").alias("sale_pk"))
+            fresh = new_fact_rows(existing, candidates, run_ts, schemas.MART_TABLES[table].fieldNames(), orders)
             return store.write_table(fresh, table, run_id)
 
         dimensions = dict(current)

@@ -96,3 +96,14 @@ def test_monthly_backfill_adds_each_month_once(spark, sf001):
     # Runs before the first order have no bookmark yet; afterwards it only moves forward.
     last_dates = [runs[i]["last_run"] for i in range(1, 5) if runs[i]["last_run"] is not None]
     assert last_dates and last_dates == sorted(last_dates) and last_dates[-1] < datetime(2021, 5, 1)
+
+
+def test_rerun_with_shared_storeless_key_adds_nothing(spark, sf001):
+    src = Sources.from_dir(spark, sf001)
+    mart = tempfile.mkdtemp(prefix="mart-")
+    first = run_sales_mart(spark, src, mart, run_ts=R1, null_store_key=0)
+    lines = MartStore(spark, mart).snapshot(first.run_id)
+    assert first.appended["fact_reseller_sales"] == first.extracted["items"]
+    assert lines["dim_reseller"].filter("reseller_pk = 0").count() == 1
+    second = run_sales_mart(spark, src, mart, cutoff=datetime(2000, 1, 1), run_ts=R2, null_store_key=0)
+    assert sum(second.appended.values()) == 0
