@@ -27,6 +27,7 @@ SERIAL_LIMIT = 100000
 # Whole-text number grammars.
 _NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 _PLAIN_DECIMAL = r"^-?\d+(\.\d+)?$"
+_PLAIN_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)$"
 _EIGHT_DIGITS = r"^\d{8}$"
 _ISO = r"^(\d{4}-\d{2}-\d{2})(?:[ T](\d{2}:\d{2})(:\d{2})?(?:\.\d+)?)?(?:Z|[+-]\d{2}:?\d{2})?$"
 _US_DATE = r"^(\d{2})/(\d{2})/(\d{4})$"
@@ -65,10 +66,15 @@ def parse_long(c) -> Column:
     """Text → bigint, truncating toward zero; null when it is not a number or does not fit 64 bits.
 
     A trailing '.0' and exponents are accepted ('12.0' → 12, '1e3' → 1000).
+    Without an exponent the integer part is taken as written, so no digit of
+    a long fraction can round it up; with one, the value is read as a decimal.
     """
     s = strip_space(c)
-    as_decimal = F.when(s.rlike(_NUMBER), s.try_cast(_WIDE_DECIMAL))
-    return as_decimal.try_cast("bigint")
+    sign = F.regexp_extract(s, r"^([+-]?)", 1)
+    digits = F.regexp_extract(s, r"^[+-]?(\d*)", 1)
+    integer_part = F.concat(sign, F.when(digits == "", F.lit("0")).otherwise(digits)).try_cast("bigint")
+    with_exponent = s.try_cast(_WIDE_DECIMAL).try_cast("bigint")
+    return F.when(s.rlike(_PLAIN_NUMBER), integer_part).when(s.rlike(_NUMBER), with_exponent)
 
 
 def normalize_int(c, default: int | None = 0) -> Column:
