@@ -14,6 +14,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from martforge.config import checkpoint_dir
 from martforge.functions.normalize import wall_clock
 from martforge.operators.dedupe import first_by_key
 
@@ -119,11 +120,15 @@ def approx_order_total_quantiles(headers: DataFrame, quantiles=(0.5, 0.9, 0.99),
 def approx_top_products(lines: DataFrame, share: float = 0.01) -> DataFrame:
     """Products on at least ``share`` of distinct order lines, with their line counts.
 
-    Counts are exact (a distinct count per product, combined map-side); the
-    threshold needs the total, one scalar.
+    Counts are exact (a distinct count per product, combined map-side). A
+    line id belongs to one product, so the total is the sum of the per-product
+    counts: the per-product table (one row per product) is checkpointed and
+    the lines are aggregated only once.
     """
-    per_product = lines.groupBy("product_id").agg(F.countDistinct("sales_order_detail_id").alias("lines"))
-    total = lines.agg(F.countDistinct("sales_order_detail_id")).first()[0] or 0
+    checkpoint_dir(lines.sparkSession)
+    per_product = lines.groupBy("product_id").agg(F.countDistinct("sales_order_detail_id").alias("lines")) \
+        .checkpoint(eager=True)
+    total = per_product.agg(F.sum("lines")).first()[0] or 0
     return per_product.filter(F.col("lines") >= F.lit(share * total)) \
         .select("product_id", F.col("lines").cast("double").alias("lines"))
 
