@@ -107,3 +107,30 @@ def test_rerun_with_shared_storeless_key_adds_nothing(spark, sf001):
     assert lines["dim_reseller"].filter("reseller_pk = 0").count() == 1
     second = run_sales_mart(spark, src, mart, cutoff=datetime(2000, 1, 1), run_ts=R2, null_store_key=0)
     assert sum(second.appended.values()) == 0
+
+
+def test_changed_source_updates_dimensions_not_facts(spark, sf001):
+    src = Sources.from_dir(spark, sf001)
+    mart = tempfile.mkdtemp(prefix="mart-")
+    store = MartStore(spark, mart)
+    run_sales_mart(spark, src, mart, run_ts=R1)
+    product = store.read("dim_product", 1).orderBy("product_pk").first()
+    customer = store.read("dim_customer", 1).filter(F.col("customer_name") != "").orderBy("customer_pk").first()
+    person = src.table("customer_accounts").filter(F.col("customer_id") == customer["customer_pk"]).first()["person_id"]
+    products = src.table("products").withColumn(
+        "name", F.when(F.col("product_id") == product["product_pk"], F.lit("Renamed")).otherwise(F.col("name")))
+    persons = src.table("persons").withColumn(
+        "last_name", F.when(F.col("business_entity_id") == person, F.lit("Newname")).otherwise(F.col("last_name")))
+    changed = src.with_table("products", products).with_table("persons", persons)
+    second = run_sales_mart(spark, changed, mart, cutoff=datetime(2000, 1, 1), run_ts=R2)
+    assert sum(second.appended.values()) == 0
+    renamed = store.read("dim_product", 2).filter(F.col("product_pk") == product["product_pk"]).first()
+    assert renamed["product_name"] == "Renamed" and renamed["product_sk"] == product["product_sk"]
+    versions = store.read("dim_customer", 2).filter(F.col("customer_pk") == customer["customer_pk"]) \
+        .orderBy("customer_sk").collect()
+    assert len(versions) == 2 and not versions[0]["is_current"] and versions[1]["is_current"]
+    assert versions[1]["customer_name"].endswith("Newname") and versions[0]["end_date"] == versions[1]["start_date"]
+    # Every ordering account of that person gets a new version (a person may hold several accounts).
+    accounts = src.table("customer_accounts").filter(F.col("person_id") == person).select("customer_id")
+    affected = store.read("dim_customer", 1).join(accounts, F.col("customer_pk") == F.col("customer_id")).count()
+    assert store.read("dim_customer", 2).count() == store.read("dim_customer", 1).count() + affected
