@@ -90,34 +90,50 @@ def run_sales_mart(spark: SparkSession, sources: Sources, mart_dir: str, cutoff:
         cutoff = state.last_run or DEFAULT_CUTOFF
     report = RunReport(run_id=run_id, cutoff=cutoff)
     try:
-        # 1. Extract and stage: each extract is computed once per run (the six at once).
+        # 1-2. Extract and stage each extract once per run, then build the dimension that reads it.
+        #      Each dimension depends only on its own extract, so every "stage, then build" chain
+        #      runs alongside the others; the staged headers also feed the date dimension.
         extracts = build_extracts(sources, cutoff)
         headers_stats = Observation()
         extracts["headers"] = extracts["headers"].observe(
             headers_stats, F.max("order_date").alias("max_order_date"))
-        report.extracted = run_concurrently({
-            name: (lambda name=name, df=df: store.write(df, store.staging_path(name, run_id)))
-            for name, df in extracts.items()})
-        loaded_max = headers_stats.get.get("max_order_date")
-        staged = {name: store.read_staging(name, schema, run_id) for name, schema in EXTRACT_SCHEMAS.items()}
-
-        # 2. Dimensions, each from the previous run's copy (independent of each other).
         prev = run_id - 1
+
+        def staged_extract(name: str) -> DataFrame:
+            return store.read_staging(name, EXTRACT_SCHEMAS[name], run_id)
+
         builders = {
-            "dim_product": lambda: upsert_type1(store.read("dim_product", prev), product_updates(staged["products"]),
-                                                "product_pk", "product_sk"),
-            "dim_reseller": lambda: upsert_type1(store.read("dim_reseller", prev),
-                                                 reseller_updates(staged["resellers"], null_store_key),
-                                                 "reseller_pk", "reseller_sk"),
-            "dim_salesperson": lambda: upsert_type1(store.read("dim_salesperson", prev),
-                                                    salesperson_updates(staged["salespersons"]), "salesperson_pk"),
-            "dim_customer": lambda: scd2_merge(store.read("dim_customer", prev),
-                                               customer_incoming(staged["customers"]), run_ts).table,
-            "dim_date": lambda: populate_dim_date(store.read("dim_date", prev), staged["headers"]),
+            "dim_product": ("products", lambda: upsert_type1(
+                store.read("dim_product", prev), product_updates(staged_extract("products")),
+                "product_pk", "product_sk")),
+            "dim_reseller": ("resellers", lambda: upsert_type1(
+                store.read("dim_reseller", prev), reseller_updates(staged_extract("resellers"), null_store_key),
+                "reseller_pk", "reseller_sk")),
+            "dim_salesperson": ("salespersons", lambda: upsert_type1(
+                store.read("dim_salesperson", prev), salesperson_updates(staged_extract("salespersons")),
+                "salesperson_pk")),
+            "dim_customer": ("customers", lambda: scd2_merge(
+                store.read("dim_customer", prev), customer_incoming(staged_extract("customers")), run_ts).table),
+            "dim_date": ("headers", lambda: populate_dim_date(store.read("dim_date", prev),
+                                                              staged_extract("headers"))),
         }
-        report.dimension_rows = run_concurrently({
-            table: (lambda table=table, build=build: store.write_table(build(), table, run_id))
-            for table, build in builders.items()})
+
+        def stage(name: str) -> int:
+            return store.write(extracts[name], store.staging_path(name, run_id))
+
+        def stage_and_build(name: str, tables: list) -> dict:
+            counts = {name: stage(name)}
+            for table in tables:
+                counts[table] = store.write_table(builders[table][1](), table, run_id)
+            return counts
+
+        chains = {name: [t for t, (source, _) in builders.items() if source == name] for name in extracts}
+        done = run_concurrently({name: (lambda name=name, tables=tables: stage_and_build(name, tables))
+                                 for name, tables in chains.items()})
+        report.extracted = {name: done[name][name] for name in extracts}
+        report.dimension_rows = {table: done[source][table] for table, (source, _) in builders.items()}
+        loaded_max = headers_stats.get.get("max_order_date")
+        staged = {name: staged_extract(name) for name in EXTRACT_SCHEMAS}
         current = {table: store.read(table, run_id) for table in builders}
 
         # 3. Facts: append the lines not loaded yet (both facts at once). The dimensions' own key
