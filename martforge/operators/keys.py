@@ -28,12 +28,6 @@ from martforge.config import checkpoint_dir
 _PARTITION_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
-def max_key(df: DataFrame, column: str) -> int:
-    """Largest value of a key column, 0 for an empty table (a single scalar to the driver)."""
-    value = df.agg(F.max(column)).first()[0]
-    return int(value) if value is not None else 0
-
-
 def assign_surrogate_keys(df: DataFrame, order_by: Sequence[str], key_column: str,
                           start_after: int | DataFrame = 0, partitions: int | None = None) -> DataFrame:
     """Add ``key_column`` = ``start_after`` + 1, 2, ... in ``order_by`` order.

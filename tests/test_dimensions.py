@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import date, datetime, timezone
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from martforge import schemas
 from martforge.operators.checks import check_type2_versions

@@ -6,7 +6,6 @@ import random
 from datetime import datetime, timedelta
 
 from hypothesis import given, settings, strategies as st
-from pyspark.sql import functions as F
 
 from martforge.operators.dedupe import first_by_key
 from martforge.operators.keys import assign_surrogate_keys

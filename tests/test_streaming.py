@@ -9,8 +9,6 @@ import tempfile
 from pyspark.sql import functions as F
 
 from martforge.jobs.common import first_load_tables
-from martforge.operators import extracts as X
-from martforge.operators.facts import fact_rows
 from martforge.sources.tables import Sources
 from martforge.streaming.facts import sales_fact_stream, start_fact_stream
 from martforge.streaming.headers import DailyTotalsSink, start_daily_totals
