@@ -40,3 +40,15 @@ def test_fact_build_has_no_python(spark, sf001):
                    mart["dim_product"], mart["dim_customer"])
     plan = plan_text(df)
     assert "Python" not in plan and "CartesianProduct" not in plan
+
+
+def test_lookup_broadcast_needs_a_measured_small_size(spark, sf001, monkeypatch):
+    from martforge.sources import tables
+    src = Sources.from_dir(spark, sf001)
+    hinted = src.lookup("sales_territories")
+    assert "broadcast" in hinted._jdf.queryExecution().logical().toString().lower()
+    monkeypatch.setattr(tables, "BROADCAST_LIMIT_BYTES", 0)
+    plain = src.lookup("sales_territories")
+    assert "broadcast" not in plain._jdf.queryExecution().logical().toString().lower()
+    with pytest.raises(ValueError):
+        src.lookup("order_details")
