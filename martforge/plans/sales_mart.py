@@ -30,7 +30,7 @@ from martforge.operators.dimensions import (
 )
 from martforge.operators.facts import channel_predicate, fact_rows, new_fact_rows
 from martforge.plans.concurrent import run_concurrently
-from martforge.plans.store import FACT_TABLES, MartStore
+from martforge.plans.store import FACT_TABLES, ControlState, MartStore
 from martforge.sources.tables import Sources
 
 EXTRACT_SCHEMAS = {
@@ -58,6 +58,7 @@ class RunReport:
     dimension_rows: dict = field(default_factory=dict)
     bookmark: datetime | None = None
     control: DataFrame | None = None
+    state_after: ControlState | None = None
 
 
 def build_extracts(sources: Sources, cutoff: datetime) -> dict:
@@ -73,18 +74,22 @@ def build_extracts(sources: Sources, cutoff: datetime) -> dict:
 
 def run_sales_mart(spark: SparkSession, sources: Sources, mart_dir: str, cutoff: datetime | None = None,
                    run_ts: datetime = DEFAULT_RUN_TS, process_name: str = PROCESS_NAME,
-                   checks: bool = True, null_store_key: int | None = None) -> RunReport:
+                   checks: bool = True, null_store_key: int | None = None,
+                   known_state: ControlState | None = None) -> RunReport:
     """Run one load of the mart at ``mart_dir``.
 
     ``cutoff`` overrides the bookmark; without one the run continues from the
     process's bookmark (inclusive), or from the far-past default on a first
     run. ``run_ts`` stamps dimension versions and fact rows. ``null_store_key``
     (off by default) files orders without a store under one reseller of that
-    key instead of leaving them out of the reseller fact.
+    key instead of leaving them out of the reseller fact. ``known_state`` is
+    the process's control state when the caller already holds it (the
+    previous run's ``state_after`` in a backfill), saving a read of the
+    control log.
     """
     prepare_session(spark)
     store = MartStore(spark, mart_dir)
-    state = store.committed(process_name)
+    state = known_state if known_state is not None else store.committed(process_name)
     run_id = state.run_id + 1
     if cutoff is None:
         cutoff = state.last_run or DEFAULT_CUTOFF
@@ -181,6 +186,7 @@ def run_sales_mart(spark: SparkSession, sources: Sources, mart_dir: str, cutoff:
         rows_loaded = sum(report.appended.values())
         report.control = store.record(process_name, bookmark, sum(report.extracted.values()), rows_loaded,
                                       "OK", f"Loaded {rows_loaded} rows", run_id, entry=state.entry + 1)
+        report.state_after = ControlState(run_id=run_id, last_run=bookmark, entry=state.entry + 1)
         return report
     except Exception as error:
         store.record(process_name, state.last_run, 0, 0, "ERROR", str(error)[:4000], state.run_id)

@@ -96,6 +96,8 @@ def test_monthly_backfill_adds_each_month_once(spark, sf001):
     # Runs before the first order have no bookmark yet; afterwards it only moves forward.
     last_dates = [runs[i]["last_run"] for i in range(1, 5) if runs[i]["last_run"] is not None]
     assert last_dates and last_dates == sorted(last_dates) and last_dates[-1] < datetime(2021, 5, 1)
+    committed = MartStore(spark, mart).committed(PROCESS_NAME)
+    assert committed.run_id == 4 and committed.entry == 4 and committed.last_run == last_dates[-1]
 
 
 def test_rerun_with_shared_storeless_key_adds_nothing(spark, sf001):
