@@ -30,7 +30,7 @@ SPAN = 13
 # Words of the runs that anchors are chosen from: short enough for few anchors, long enough to be rare by chance.
 ANCHOR = 6
 
-_ROW = ["doc_id", "text_key"]  # a doc_id may occur with several texts
+_ROW = ["doc_id", "text_hash"]  # a doc_id may occur with several texts
 
 
 def without_repeats(documents: DataFrame, span: int = SPAN) -> DataFrame:
@@ -42,23 +42,24 @@ def without_repeats(documents: DataFrame, span: int = SPAN) -> DataFrame:
     words, texts shorter than ``span`` stay whole, and documents without a
     doc_id neither lose words nor cause others to. Repeated rows are alike.
     """
-    texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    first = texts.groupBy("text_key").agg(F.min("doc_id").alias("first"))
-    copies = texts.select(*_ROW).join(first, "text_key").where("doc_id > first").select(*_ROW).distinct() \
+    texts = documents.select("doc_id", "text", F.hash("text").alias("text_hash"))
+    keys = texts.select(*_ROW, F.xxhash64("text").alias("text_key"))
+    first = keys.groupBy("text_key").agg(F.min("doc_id").alias("first"))
+    copies = keys.join(first, "text_key").where("doc_id > first").select(*_ROW).distinct() \
         .withColumn("copy", F.lit(True))
 
-    anchors = texts.where("doc_id is not null").mapInArrow(_anchors(span), "doc_id long, text_key long, anchor long")
+    anchors = texts.where("doc_id is not null").mapInArrow(_anchors(span), "doc_id long, text_hash int, anchor long")
     repeated = anchors.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")) \
         .where("low < high").select("anchor")
     places = anchors.join(repeated, "anchor").groupBy(*_ROW).agg(F.collect_set("anchor").alias("anchors"))
 
     edges = texts.join(copies.join(places, _ROW, "full"), _ROW, "left") \
-        .mapInArrow(_edges(span), "edge long, doc_id long, text_key long, position int")
-    source = edges.groupBy("edge").agg(F.min(F.struct("doc_id", "position")).alias("source"))
+        .mapInArrow(_edges(span), "edge long, doc_id long, text_hash int, position int")
+    source = edges.groupBy("edge").agg(F.min("doc_id").alias("source"), F.min_by("position", "doc_id").alias("start"))
     paths = (
-        edges.join(source, "edge").where("source.doc_id < doc_id")
+        edges.join(source, "edge").where("source < doc_id")
         # The distance to the source stays the same along a path.
-        .groupBy(*_ROW, F.col("source.doc_id").alias("from"), (F.col("source.position") - F.col("position")).alias("shift"))
+        .groupBy(*_ROW, "source", (F.col("start") - F.col("position")).alias("shift"))
         .agg(F.sort_array(F.collect_set("position")).alias("positions"))
         .groupBy(*_ROW).agg(F.flatten(F.collect_list("positions")).alias("positions"))
     )
@@ -74,7 +75,7 @@ def _anchors(span: int):
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(rows)), batch.column(2).take(pa.array(rows)),
                  pa.array(np.concatenate([*found, np.empty(0, np.uint64)]).view(np.int64))],
-                names=["doc_id", "text_key", "anchor"])
+                names=["doc_id", "text_hash", "anchor"])
     return find
 
 
@@ -116,9 +117,9 @@ def _edges(span: int):
             rows = pa.array(np.repeat(np.arange(len(edges)), [len(x) for x in edges]))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate([*edges, np.empty(0, np.uint64)]).view(np.int64)),
-                 columns["doc_id"].take(rows), columns["text_key"].take(rows),
+                 columns["doc_id"].take(rows), columns["text_hash"].take(rows),
                  pa.array(np.concatenate([*positions, np.empty(0, np.int64)]).astype(np.int32))],
-                names=["edge", "doc_id", "text_key", "position"])
+                names=["edge", "doc_id", "text_hash", "position"])
     return find
 
 
