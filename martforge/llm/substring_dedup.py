@@ -4,14 +4,14 @@ The repeated text of a corpus forms a graph whose edges are runs of ``span``
 consecutive words. Edges found in one document only never matter, so three
 steps keep the graph small:
 
-1. Every edge is known by an anchor, the smallest hash among the shorter word
-   runs inside it. Neighbouring edges mostly share their anchor, and equal edges
-   always do: an aggregation over anchors finds the places that can repeat.
-2. Only edges on repeated anchors are compared themselves. Each gets its source
-   coordinate, the first document and position it starts at.
-3. Edges that follow one another in a document and in their source form a
-   nonbranching path. Paths are compacted to spans of words, and each document
-   drops the words under its spans.
+1. Neighbouring edges are compacted to paths, each known by its anchor: the
+   smallest hash among the shorter word runs inside its edges. Equal edges
+   always have equal anchors, so an aggregation over anchors and a join back
+   find the paths that can repeat.
+2. Only the edges of these paths are compared themselves; each gets its source,
+   the first document it starts in.
+3. Each document finds its repeated edges again in its own text. Edges that
+   follow one another join up to spans, and the words under them go.
 """
 
 from __future__ import annotations
@@ -30,9 +30,6 @@ SPAN = 13
 # Words of the runs that anchors are chosen from: short enough for few anchors, long enough to be rare by chance.
 ANCHOR = 6
 
-_ROW = ["doc_id", "text_hash"]  # a doc_id may occur with several texts
-
-
 def without_repeats(documents: DataFrame, span: int = SPAN) -> DataFrame:
     """Per document: doc_id, n_words, n_removed and kept, its words without repeats, joined by spaces.
 
@@ -42,43 +39,46 @@ def without_repeats(documents: DataFrame, span: int = SPAN) -> DataFrame:
     words, texts shorter than ``span`` stay whole, and documents without a
     doc_id neither lose words nor cause others to. Repeated rows are alike.
     """
-    texts = documents.select("doc_id", "text", F.hash("text").alias("text_hash"))
-    keys = texts.select(*_ROW, F.xxhash64("text").alias("text_key"))
-    first = keys.groupBy("text_key").agg(F.min("doc_id").alias("first"))
-    copies = keys.join(first, "text_key").where("doc_id > first").select(*_ROW).distinct() \
-        .withColumn("copy", F.lit(True))
-
-    anchors = texts.where("doc_id is not null").mapInArrow(_anchors(span), "doc_id long, text_hash int, anchor long")
-    repeated = anchors.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")) \
-        .where("low < high").select("anchor")
-    places = anchors.join(repeated, "anchor").groupBy(*_ROW).agg(F.collect_set("anchor").alias("anchors"))
-
-    edges = texts.join(copies.join(places, _ROW, "full"), _ROW, "left") \
-        .mapInArrow(_edges(span), "edge long, doc_id long, text_hash int, position int")
-    source = edges.groupBy("edge").agg(F.min("doc_id").alias("source"), F.min_by("position", "doc_id").alias("start"))
-    paths = (
-        edges.join(source, "edge").where("source < doc_id")
-        # The distance to the source stays the same along a path.
-        .groupBy(*_ROW, "source", (F.col("start") - F.col("position")).alias("shift"))
-        .agg(F.sort_array(F.collect_set("position")).alias("positions"))
-        .groupBy(*_ROW).agg(F.flatten(F.collect_list("positions")).alias("positions"))
-    )
-    return texts.join(copies.join(paths, _ROW, "full"), _ROW, "left") \
+    texts = documents.select("doc_id", "text")
+    keys = texts.select("doc_id", F.xxhash64("text").alias("text_hash"))
+    first = keys.groupBy("text_hash").agg(F.min("doc_id").alias("first"))
+    copies = keys.join(first, "text_hash").where("doc_id > first") \
+        .groupBy("doc_id").agg(F.collect_set("text_hash").alias("copies"))
+
+    anchors = texts.where("doc_id is not null").mapInArrow(_anchors(span), "doc_id long, anchor long")
+    repeated = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
+    paths = anchors.join(repeated, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("hashes"))
+
+    edges = _with_hashes(texts, copies, paths).mapInArrow(_edges(span), "doc_id long, edge long")
+    source = edges.groupBy("edge").agg(F.min("doc_id").alias("source"))
+    removed = edges.join(source, "edge").where("source < doc_id") \
+        .groupBy("doc_id").agg(F.collect_set("edge").alias("hashes"))
+    return _with_hashes(texts, copies, removed) \
         .mapInArrow(_remove(span), "doc_id long, n_words long, n_removed long, kept string")
 
 
+def _with_hashes(texts: DataFrame, copies: DataFrame, hashes: DataFrame) -> DataFrame:
+    """doc_id, text, whether the text is a copy of an earlier document's, and the document's ``hashes``."""
+    return texts.withColumn("text_hash", F.xxhash64("text")).join(copies.join(hashes, "doc_id", "full"), "doc_id", "left") \
+        .select("doc_id", "text", F.coalesce(F.array_contains("copies", F.col("text_hash")), F.lit(False)).alias("copy"),
+                "hashes")
+
+
 def _anchors(span: int):
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.unique(edge_anchors(word_hashes(_bytes(text), WHITE_SPACE), span)) for text in batch.column(1)]
-            rows = np.repeat(np.arange(len(found)), [len(x) for x in found])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(rows)), batch.column(2).take(pa.array(rows)),
-                 pa.array(np.concatenate([*found, np.empty(0, np.uint64)]).view(np.int64))],
-                names=["doc_id", "text_hash", "anchor"])
+            yield _hash_rows(batch, [np.unique(edge_anchors(word_hashes(_bytes(text), WHITE_SPACE), span))
+                                     for text in batch.column("text")], "anchor")
     return find
 
 
+def _hash_rows(batch: pa.RecordBatch, hashes: list[np.ndarray], name: str) -> pa.RecordBatch:
+    """One row (doc_id, hash) for each hash of each row of ``batch``."""
+    rows = np.repeat(np.arange(len(hashes)), [len(x) for x in hashes])
+    values = np.concatenate([*hashes, np.empty(0, np.uint64)]).view(np.int64)
+    return pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(rows)), pa.array(values)], names=["doc_id", name])
+
+
 def _bytes(text: pa.Scalar) -> bytes:
     return (text.as_py() or "").encode()
 
@@ -96,54 +96,50 @@ def edge_anchors(words: np.ndarray, span: int) -> np.ndarray:
     return smallest
 
 
+def _among(hashes: np.ndarray, wanted: pa.Scalar) -> np.ndarray:
+    """Positions of the ``hashes`` that are in the list ``wanted``, which may be null."""
+    if not wanted.is_valid or not len(hashes):
+        return np.empty(0, np.int64)
+    known = np.sort(wanted.values.to_numpy().view(np.uint64))
+    return np.flatnonzero(known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes)
+
+
 def _edges(span: int):
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = {name: batch.column(i) for i, name in enumerate(batch.schema.names)}
-            edges, positions = [], []
-            for text, copy, anchors in zip(columns["text"], columns["copy"], columns["anchors"]):
-                at = np.empty(0, np.int64)
-                own = at.view(np.uint64)
+            edges = []
+            for text, copy, anchors in zip(*(batch.column(c) for c in ("text", "copy", "hashes"))):
+                own = np.empty(0, np.uint64)
                 # A copy's edges all start in its first document, which brings them.
-                if anchors.is_valid and not copy.is_valid:
+                if anchors.is_valid and not copy.as_py():
                     words = word_hashes(_bytes(text), WHITE_SPACE)
-                    wanted = np.sort(anchors.values.to_numpy().view(np.uint64))
-                    of_edge = edge_anchors(words, span)
-                    found = np.minimum(np.searchsorted(wanted, of_edge), len(wanted) - 1)
-                    at = np.flatnonzero(wanted[found] == of_edge)
-                    own = ngram_hashes(words, span)[at]
+                    own = np.unique(ngram_hashes(words, span)[_among(edge_anchors(words, span), anchors)])
                 edges.append(own)
-                positions.append(at)
-            rows = pa.array(np.repeat(np.arange(len(edges)), [len(x) for x in edges]))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([*edges, np.empty(0, np.uint64)]).view(np.int64)),
-                 columns["doc_id"].take(rows), columns["text_hash"].take(rows),
-                 pa.array(np.concatenate([*positions, np.empty(0, np.int64)]).astype(np.int32))],
-                names=["edge", "doc_id", "text_hash", "position"])
+            yield _hash_rows(batch, edges, "edge")
     return find
 
 
 def _remove(span: int):
     def remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = {name: batch.column(i) for i, name in enumerate(batch.schema.names)}
             total, removed, kept = [], [], []
-            for text, copy, positions in zip(columns["text"], columns["copy"], columns["positions"]):
-                words = _bytes(text).translate(WHITE_SPACE).split()
+            for text, copy, edges in zip(*(batch.column(c) for c in ("text", "copy", "hashes"))):
+                text = _bytes(text)
+                words = text.translate(WHITE_SPACE).split()
                 total.append(len(words))
-                if copy.is_valid and len(words) >= span:
+                if copy.as_py() and len(words) >= span:
                     words = []
-                elif positions.is_valid:
-                    covered = np.zeros(len(words) + 1, np.int64)
-                    starts = positions.values.to_numpy()
-                    np.add.at(covered, starts, 1)
-                    np.add.at(covered, starts + span, -1)
-                    words = [words[i] for i in np.flatnonzero(np.cumsum(covered[:-1]) == 0)]
+                elif edges.is_valid:
+                    starts = _among(ngram_hashes(word_hashes(text, WHITE_SPACE), span), edges)
+                    depth = np.zeros(len(words) + 1, np.int64)
+                    depth[starts] += 1
+                    depth[starts + span] -= 1
+                    words = [words[i] for i in np.flatnonzero(np.cumsum(depth[:-1]) == 0)]
                 removed.append(total[-1] - len(words))
                 kept.append(b" ".join(words).decode())
             yield pa.RecordBatch.from_arrays(
-                [columns["doc_id"], pa.array(total, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
-                names=["doc_id", "n_words", "n_removed", "kept"])
+                [batch.column("doc_id"), pa.array(total, pa.int64()), pa.array(removed, pa.int64()),
+                 pa.array(kept, pa.string())], names=["doc_id", "n_words", "n_removed", "kept"])
     return remove
 
 
