@@ -84,7 +84,10 @@ def _bytes(text: pa.Scalar) -> bytes:
 
 
 def edge_anchors(words: np.ndarray, span: int) -> np.ndarray:
-    """The anchor of each run of ``span`` words."""
+    """The anchor of each run of ``span`` words.
+
+    It keeps 48 bits: rows get smaller, and a chance match only costs the comparison of some edges.
+    """
     if len(words) < span:
         return np.empty(0, np.uint64)
     size = min(ANCHOR, span)
@@ -93,7 +96,7 @@ def edge_anchors(words: np.ndarray, span: int) -> np.ndarray:
     smallest = runs[:count].copy()
     for i in range(1, span - size + 1):
         np.minimum(smallest, runs[i:i + count], out=smallest)
-    return smallest
+    return smallest >> np.uint64(16)
 
 
 def _among(hashes: np.ndarray, wanted: pa.Scalar) -> np.ndarray:
