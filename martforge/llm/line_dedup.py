@@ -28,8 +28,8 @@ SHORTEST = 20
 # Lines of one key compared with each other in one unit of work.
 BLOCK_LINES = 500
 
-_ROW = ["doc_id", "text_hash"]  # a doc_id may occur with several texts
-_PLACE = "doc_id long, text_hash int, line int"
+# A doc_id may occur with several texts, so a line is known by its number and its hash together.
+_LINE = "doc_id long, line int, line_hash long"
 
 
 def repeated_lines(documents: DataFrame, edits: int = EDITS, shortest: int = SHORTEST,
@@ -43,60 +43,62 @@ def repeated_lines(documents: DataFrame, edits: int = EDITS, shortest: int = SHO
     order, so they stay whole and make nothing a repeat. Repeated rows are alike.
     """
     others = [F.col(f"`{c}`") for c in documents.columns if c not in ("doc_id", "text")]
-    texts = documents.select("doc_id", "text", F.hash("text").alias("text_hash"), F.struct(F.lit(0), *others).alias("rest"))
-    lines = documents.where("doc_id is not null").select("doc_id", "text", F.hash("text").alias("text_hash")) \
-        .mapInArrow(_line_hashes(shortest), f"{_PLACE}, line_hash long")
-    first = lines.groupBy("line_hash").agg(F.min(F.struct(*_ROW, "line")).alias("first"))
-    exact = lines.join(first, "line_hash").where(F.struct(*_ROW, "line") > F.col("first")) \
-        .groupBy(*_ROW).agg(F.collect_set("line").alias("lines"))
+    texts = documents.select("doc_id", "text", F.struct(F.lit(0), *others).alias("rest"))
+    lines = documents.where("doc_id is not null").select("doc_id", "text").mapInArrow(_line_hashes(shortest), _LINE)
+    first = lines.groupBy("line_hash").agg(F.min(F.struct("doc_id", "line")).alias("first"))
+    exact = _by_document(lines.join(first, "line_hash").where(F.struct("doc_id", "line") > F.col("first")))
 
     # Only first occurrences are left, so a key met twice belongs to different lines.
-    keys = texts.join(exact, _ROW, "left").mapInArrow(_segment_keys(edits, shortest), f"{_PLACE}, key long")
+    keys = texts.join(exact, "doc_id", "left").mapInArrow(_segment_keys(edits, shortest), "doc_id long, line int, key long")
     shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    near = _similar_lines(texts, keys.join(shared, "key"), edits, block_lines)
+    met = keys.join(shared, "key").groupBy("doc_id") \
+        .agg(F.collect_list(F.struct("line", "key", "members")).alias("lines"))
+    near = _similar_lines(texts.join(met, "doc_id", "left"), edits, block_lines)
 
-    removed = exact.union(near).groupBy(*_ROW).agg(F.flatten(F.collect_list("lines")).alias("lines"))
+    removed = exact.union(near).groupBy("doc_id").agg(F.flatten(F.collect_list("lines")).alias("lines"))
     schema = StructType([texts.schema["doc_id"], texts.schema["text"], texts.schema["rest"]]) \
         .add("n_lines", IntegerType()).add("n_removed", IntegerType())
-    return texts.join(removed, _ROW, "left").mapInArrow(_remove_lines, schema)
+    return texts.join(removed, "doc_id", "left").mapInArrow(_remove_lines, schema)
 
 
-def _similar_lines(texts: DataFrame, members: DataFrame, edits: int, block_lines: int) -> DataFrame:
-    """The lines, by document, for which an earlier line with a common key is within ``edits`` changes."""
-    wanted = members.groupBy(*_ROW).agg(F.collect_set("line").alias("lines"))
-    contents = texts.join(wanted, _ROW, "left").mapInArrow(_line_contents, f"{_PLACE}, content string")
+def _by_document(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("doc_id").agg(F.collect_set(F.struct("line", "line_hash")).alias("lines"))
+
+
+def _similar_lines(texts: DataFrame, edits: int, block_lines: int) -> DataFrame:
+    """The lines, by document, for which an earlier line with a common key is within ``edits`` changes.
+
+    ``lines`` of ``texts`` has the line numbers to compare, each with a key and the number of lines that share it.
+    """
     blocks = F.ceil(F.col("members") / block_lines).cast("int")
-    placed = (
-        members.withColumn("block", F.pmod(F.xxhash64(*_ROW, "line"), blocks).cast("int"))
+    units = (
+        texts.mapInArrow(_line_contents, "key long, members long, doc_id long, line int, content string")
+        .withColumn("block", F.pmod(F.xxhash64("doc_id", "line"), blocks).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .select("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block",
-                *_ROW, "line")
+                "doc_id", "line", "content")
+        .repartition("key", "low", "high").sortWithinPartitions("key", "low", "high", "doc_id", "line")
     )
-    units = placed.join(contents, [*_ROW, "line"]) \
-        .select("key", "low", "high", "block", *_ROW, "line", "content") \
-        .repartition("key", "low", "high").sortWithinPartitions("key", "low", "high", *_ROW, "line")
-    return units.mapInArrow(_comparer(edits), _PLACE).groupBy(*_ROW).agg(F.collect_set("line").alias("lines"))
+    return _by_document(units.mapInArrow(_comparer(edits), _LINE))
 
 
-def _places(batch: pa.RecordBatch, rows: list[int], lines: list[int], last: list[int], name: str) -> pa.RecordBatch:
-    taken = pa.array(rows, pa.int64())
-    return pa.RecordBatch.from_arrays(
-        [batch.column("doc_id").take(taken), batch.column("text_hash").take(taken), pa.array(lines, pa.int32()),
-         pa.array(np.array(last, np.uint64).view(np.int64))], names=["doc_id", "text_hash", "line", name])
+def _line_hash(line: str) -> int:
+    return xxhash.xxh64_intdigest(line.encode()) - (1 << 63)
+
+
+def _line_batch(rows: list[tuple]) -> pa.RecordBatch:
+    columns = list(zip(*rows)) or [(), (), ()]
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int64()))],
+                                      names=["doc_id", "line", "line_hash"])
 
 
 def _line_hashes(shortest: int):
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, numbers, hashes = [], [], []
-            for row, text in enumerate(batch.column("text").to_pylist()):
-                for number, line in enumerate((text or "").split("\n")):
-                    line = line.strip()
-                    if len(line) >= shortest:
-                        rows.append(row)
-                        numbers.append(number)
-                        hashes.append(xxhash.xxh64_intdigest(line.encode()))
-            yield _places(batch, rows, numbers, hashes, "line_hash")
+            yield _line_batch([
+                (doc, number, _line_hash(line.strip()))
+                for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist())
+                for number, line in enumerate((text or "").split("\n")) if len(line.strip()) >= shortest])
     return find
 
 
@@ -108,7 +110,10 @@ def segments(length: int, edits: int) -> list[tuple[int, int]]:
 
 
 def segment_keys(line: str, edits: int) -> set[int]:
-    """Hashes under which ``line`` meets every line of its own or a smaller length within ``edits`` changes."""
+    """Hashes under which ``line`` meets every line of its own or a smaller length within ``edits`` changes.
+
+    They keep 48 bits: rows get smaller, and a chance match only costs a comparison.
+    """
     keys, n = set(), len(line)
     for length in range(max(edits + 1, n - edits), n + 1):
         longer = n - length
@@ -117,42 +122,48 @@ def segment_keys(line: str, edits: int) -> set[int]:
             low = max(start - i, start + longer - (edits - i), 0)
             high = min(start + i, start + longer + (edits - i), n - (end - start))
             for at in range(low, high + 1):
-                keys.add(xxhash.xxh64_intdigest(line[at:at + end - start].encode(), length * (edits + 1) + i))
+                keys.add(xxhash.xxh64_intdigest(line[at:at + end - start].encode(), length * (edits + 1) + i) >> 16)
     return keys
 
 
 def _segment_keys(edits: int, shortest: int):
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, numbers, keys = [], [], []
-            ids, texts, repeats = (batch.column(c).to_pylist() for c in ("doc_id", "text", "lines"))
-            for row, (doc, text, exact) in enumerate(zip(ids, texts, repeats)):
-                exact = set(exact or ())
+            docs, numbers, keys = [], [], []
+            for doc, text, repeats in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "lines"))):
+                repeats = _places(repeats)
                 for number, line in enumerate((text or "").split("\n") if doc is not None else ()):
                     line = line.strip()
-                    if len(line) >= shortest and number not in exact:
+                    if len(line) >= shortest and not (number in repeats and _line_hash(line) in repeats[number]):
                         found = segment_keys(line, edits)
-                        rows += [row] * len(found)
+                        docs += [doc] * len(found)
                         numbers += [number] * len(found)
                         keys += found
-            yield _places(batch, rows, numbers, keys, "key")
+            yield pa.RecordBatch.from_arrays([pa.array(docs, pa.int64()), pa.array(numbers, pa.int32()), pa.array(keys, pa.int64())],
+                                             names=["doc_id", "line", "key"])
     return find
 
 
+def _places(lines: list[dict] | None) -> dict[int, set[int]]:
+    """Hashes of the listed lines by line number."""
+    found: dict[int, set[int]] = {}
+    for place in lines or ():
+        found.setdefault(place["line"], set()).add(place["line_hash"])
+    return found
+
+
 def _line_contents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows, numbers, contents = [], [], []
-        for row, (text, wanted) in enumerate(zip(batch.column("text"), batch.column("lines"))):
+        rows = []
+        for doc, text, wanted in zip(*(batch.column(c) for c in ("doc_id", "text", "lines"))):
             if wanted.is_valid:
-                lines = (text.as_py() or "").split("\n")
-                for number in wanted.as_py():
-                    rows.append(row)
-                    numbers.append(number)
-                    contents.append(lines[number].strip())
-        taken = pa.array(rows, pa.int64())
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id").take(taken), batch.column("text_hash").take(taken), pa.array(numbers, pa.int32()),
-             pa.array(contents, pa.string())], names=["doc_id", "text_hash", "line", "content"])
+                doc, lines = doc.as_py(), (text.as_py() or "").split("\n")
+                rows += [(w["key"], w["members"], doc, w["line"], lines[w["line"]].strip())
+                         for w in wanted.as_py() if w["line"] < len(lines)]
+        columns = list(zip(*rows)) or [()] * 5
+        types = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.string())
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
+                                         names=["key", "members", "doc_id", "line", "content"])
 
 
 def _comparer(edits: int):
@@ -165,28 +176,22 @@ def _comparer(edits: int):
                     found += later_repeats(rows, edits)
                     unit, rows = row[:3], []
                 rows.append(row)
-            yield _place_batch(found)
-        yield _place_batch(later_repeats(rows, edits))
+            yield _line_batch(found)
+        yield _line_batch(later_repeats(rows, edits))
     return compare
 
 
-def _place_batch(rows: list[tuple]) -> pa.RecordBatch:
-    columns = list(zip(*rows)) or [(), (), ()]
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32()))],
-                                      names=["doc_id", "text_hash", "line"])
-
-
 def later_repeats(rows: list[tuple], edits: int) -> list[tuple]:
-    """Places of lines with a similar earlier one in the same unit of work.
+    """(doc_id, line, line_hash) of lines with a similar earlier one in the same unit of work.
 
-    ``rows`` are (key, low, high, block, doc_id, text_hash, line, content) in
-    corpus order. With two different blocks only pairs across them count.
+    ``rows`` are (key, low, high, block, doc_id, line, content) in corpus
+    order. With two different blocks only pairs across them count.
     """
     found = []
-    for i, (_, low, high, block, *place, content) in enumerate(rows):
+    for i, (_, low, high, block, doc, line, content) in enumerate(rows):
         for _, _, _, other, *earlier, before in rows[:i]:
-            if (low == high or other != block) and earlier != place and banded_distance(before, content, edits) <= edits:
-                found.append(tuple(place))
+            if (low == high or other != block) and earlier != [doc, line] and banded_distance(before, content, edits) <= edits:
+                found.append((doc, line, _line_hash(content)))
                 break
     return found
 
@@ -195,7 +200,8 @@ def _remove_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         texts, counts, removals = [], [], []
         for text, removed in zip(batch.column("text").to_pylist(), batch.column("lines").to_pylist()):
-            lines, gone = text.split("\n") if text is not None else [], set(removed or ())
+            lines, gone = text.split("\n") if text is not None else [], _places(removed)
+            gone = {i for i, hashes in gone.items() if i < len(lines) and _line_hash(lines[i].strip()) in hashes}
             texts.append("\n".join(x for i, x in enumerate(lines) if i not in gone) if gone else text)
             counts.append(len(lines))
             removals.append(len(gone))
