@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.llm.tables import read_table
+from martforge.llm.tables import read_table, with_rest, without_rest
 
 WINDOW = 10
 # Words of test items held by the Spark driver and each task at a time.
@@ -31,8 +31,6 @@ _WORD_BYTES = bytes(
     b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256)
 )
 
-_SCANNED = "doc_id long, text string, n_words long, starts array<int>, ends array<int>, items array<string>"
-
 
 def split_words(text: bytes | None) -> list[bytes]:
     """The lower-cased words of a UTF-8 text."""
@@ -97,7 +95,7 @@ def benchmark_blocks(benchmark: DataFrame, block_words: int = BLOCK_WORDS) -> It
 
 def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW,
                   block_words: int = BLOCK_WORDS) -> DataFrame:
-    """Per document: doc_id, text, n_words, and the passages found.
+    """Per document: doc_id, text, ``rest`` (its other columns), n_words, and the passages found.
 
     ``starts`` and ``ends`` are word positions of merged hit ranges, ``items``
     the test items with a passage in the document. A null or empty text has no
@@ -105,14 +103,14 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = WIND
     under the empty id. Repeated documents are each reported.
     """
     none = F.array().cast("array<int>")
-    found = documents.select("doc_id", "text", F.lit(0).cast("long").alias("n_words"), none.alias("starts"),
-                             none.alias("ends"), F.array().cast("array<string>").alias("items"))
+    found = with_rest(documents).select("*", F.lit(0).cast("long").alias("n_words"), none.alias("starts"),
+                                        none.alias("ends"), F.array().cast("array<string>").alias("items"))
     context = documents.sparkSession.sparkContext
     blocks = 0
     for block in benchmark_blocks(benchmark, block_words):
-        found = found.mapInArrow(_scanner(context.broadcast(PassageIndex(block, window))), _SCANNED)
+        found = found.mapInArrow(_scanner(context.broadcast(PassageIndex(block, window))), found.schema)
         blocks += 1
-    return found if blocks else found.mapInArrow(_scanner(context.broadcast(PassageIndex([]))), _SCANNED)
+    return found if blocks else found.mapInArrow(_scanner(context.broadcast(PassageIndex([]))), found.schema)
 
 
 def _scanner(shared):
@@ -120,7 +118,7 @@ def _scanner(shared):
         index = shared.value
         for batch in batches:
             counts, starts, ends, items = [], [], [], []
-            earlier = zip(*(batch.column(i).to_pylist() for i in (3, 4, 5)))
+            earlier = zip(*(batch.column(c).to_pylist() for c in ("starts", "ends", "items")))
             for text, (s, e, names) in zip(batch.column(1).cast(pa.binary()), earlier):
                 words = split_words(text.as_py())
                 ranges, seen = list(zip(s, e)), set(names)
@@ -133,9 +131,9 @@ def _scanner(shared):
                 ends.append([r[1] for r in merged])
                 items.append(sorted(seen))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(counts, pa.int64()), pa.array(starts, pa.list_(pa.int32())),
+                [*batch.columns[:3], pa.array(counts, pa.int64()), pa.array(starts, pa.list_(pa.int32())),
                  pa.array(ends, pa.list_(pa.int32())), pa.array(items, pa.list_(pa.string()))],
-                names=["doc_id", "text", "n_words", "starts", "ends", "items"])
+                names=batch.schema.names)
     return scan
 
 
@@ -150,6 +148,11 @@ def merge_ranges(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return merged
 
 
+def without_contaminated(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
+    """``documents`` without those that hold a passage of ``benchmark`` (see ``find_passages``)."""
+    return without_rest(find_passages(documents, benchmark, **options).where(F.size("starts") == 0), documents.columns)
+
+
 def contamination_report(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's words, words inside benchmark passages, and the items they come from."""
     found = find_passages(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
-from martforge.llm.tables import read_table
+from martforge.llm.tables import read_table, with_rest, without_rest
 
 EDITS = 2
 # Shorter lines (list marks, "Yes.") repeat by chance and stay.
@@ -42,8 +42,7 @@ def repeated_lines(documents: DataFrame, edits: int = EDITS, shortest: int = SHO
     null and has no lines; documents without a doc_id have no place in the
     order, so they stay whole and make nothing a repeat. Repeated rows are alike.
     """
-    others = [F.col(f"`{c}`") for c in documents.columns if c not in ("doc_id", "text")]
-    texts = documents.select("doc_id", "text", F.struct(F.lit(0), *others).alias("rest"))
+    texts = with_rest(documents)
     lines = documents.where("doc_id is not null").select("doc_id", "text").mapInArrow(_line_hashes(shortest), _LINE)
     first = lines.groupBy("line_hash").agg(F.min(F.struct("doc_id", "line")).alias("first"))
     exact = _by_document(lines.join(first, "line_hash").where(F.struct("doc_id", "line") > F.col("first")))
@@ -254,12 +253,12 @@ def banded_distance(a: str, b: str, most: int) -> int:
 
 
 def without_repeated_lines(documents: DataFrame, **options) -> DataFrame:
-    """``documents`` with repeated lines removed from their texts (see ``repeated_lines``)."""
-    found = repeated_lines(documents, **options)
-    # Fields of ``rest`` are read by position: their names may contain anything.
-    fields = [f.name for f in found.schema["rest"].dataType.fields][1:]
-    others = dict(zip([c for c in documents.columns if c not in ("doc_id", "text")], fields))
-    return found.select(*[F.col("rest").getField(others[c]).alias(c) if c in others else F.col(c) for c in documents.columns])
+    """``documents`` with repeated lines removed from their texts (see ``repeated_lines``).
+
+    Documents that lose all their text go; those that had none stay.
+    """
+    left = repeated_lines(documents, **options).where("n_removed = 0 or text rlike '\\\\S'")
+    return without_rest(left, documents.columns)
 
 
 def repeated_line_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -83,7 +83,9 @@ def test_equals_plain_removal(spark, block_lines):
     assert found.columns == frame.columns
     found = found.collect()
     assert all(r["rest"] == "r%d" % r["doc_id"] for r in found)
-    assert {r["doc_id"]: r["text"] for r in found} == plain(rows, 2, 15)
+    texts = dict(rows)
+    want = {i: t for i, t in plain(rows, 2, 15).items() if t == texts[i] or t.strip()}
+    assert len(want) < len(rows) and {r["doc_id"]: r["text"] for r in found} == want
 
 
 def test_counts_repeated_rows_and_missing_ids(spark):
