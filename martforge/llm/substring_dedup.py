@@ -29,6 +29,7 @@ from martforge.llm.wordhash import WHITE_SPACE, ngram_hashes, word_hashes
 SPAN = 13
 # Words of the runs that anchors are chosen from: short enough for few anchors, long enough to be rare by chance.
 ANCHOR = 6
+_MOST_COUNTED = (1 << 15) - 1
 
 def without_repeats(documents: DataFrame, span: int = SPAN) -> DataFrame:
     """Per document: doc_id, n_words, n_removed and kept, its words without repeats, joined by spaces.
@@ -41,13 +42,16 @@ def without_repeats(documents: DataFrame, span: int = SPAN) -> DataFrame:
     """
     texts = documents.select("doc_id", "text")
     keys = texts.select("doc_id", F.xxhash64("text").alias("text_hash"))
-    first = keys.groupBy("text_hash").agg(F.min("doc_id").alias("first"))
-    copies = keys.join(first, "text_hash").where("doc_id > first") \
-        .groupBy("doc_id").agg(F.collect_set("text_hash").alias("copies"))
+    groups = keys.where("doc_id is not null").groupBy("text_hash") \
+        .agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("times")).where("times > 1")
+    copies = keys.join(groups, "text_hash").groupBy("doc_id") \
+        .agg(F.collect_set(F.struct("text_hash", "times", (F.col("doc_id") > F.col("first")).alias("copy"))).alias("copies"))
 
     anchors = texts.where("doc_id is not null").mapInArrow(_anchors(span), "doc_id long, anchor long")
-    repeated = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
-    paths = anchors.join(repeated, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("hashes"))
+    repeated = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    # The 16 bits above the anchor say how many documents have it.
+    counted = F.col("anchor") + F.shiftleft(F.least("n", F.lit(_MOST_COUNTED)), 48)
+    paths = anchors.join(repeated, "anchor").groupBy("doc_id").agg(F.collect_set(counted).alias("hashes"))
 
     edges = _with_hashes(texts, copies, paths).mapInArrow(_edges(span), "doc_id long, edge long")
     source = edges.groupBy("edge").agg(F.min("doc_id").alias("source"))
@@ -58,10 +62,11 @@ def without_repeats(documents: DataFrame, span: int = SPAN) -> DataFrame:
 
 
 def _with_hashes(texts: DataFrame, copies: DataFrame, hashes: DataFrame) -> DataFrame:
-    """doc_id, text, whether the text is a copy of an earlier document's, and the document's ``hashes``."""
-    return texts.withColumn("text_hash", F.xxhash64("text")).join(copies.join(hashes, "doc_id", "full"), "doc_id", "left") \
-        .select("doc_id", "text", F.coalesce(F.array_contains("copies", F.col("text_hash")), F.lit(False)).alias("copy"),
-                "hashes")
+    """doc_id, text, how many rows have this text, whether an earlier document does, and the document's ``hashes``."""
+    own = F.get(F.filter("copies", lambda c: c["text_hash"] == F.xxhash64("text")), F.lit(0))
+    return texts.join(copies.join(hashes, "doc_id", "full"), "doc_id", "left") \
+        .select("doc_id", "text", F.coalesce(own["times"], F.lit(1)).alias("times"),
+                F.coalesce(own["copy"], F.lit(False)).alias("copy"), "hashes")
 
 
 def _anchors(span: int):
@@ -99,11 +104,11 @@ def edge_anchors(words: np.ndarray, span: int) -> np.ndarray:
     return smallest >> np.uint64(16)
 
 
-def _among(hashes: np.ndarray, wanted: pa.Scalar) -> np.ndarray:
-    """Positions of the ``hashes`` that are in the list ``wanted``, which may be null."""
-    if not wanted.is_valid or not len(hashes):
+def _among(hashes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Positions of the ``hashes`` that are in ``wanted``."""
+    if not len(wanted) or not len(hashes):
         return np.empty(0, np.int64)
-    known = np.sort(wanted.values.to_numpy().view(np.uint64))
+    known = np.sort(wanted.astype(np.int64).view(np.uint64))
     return np.flatnonzero(known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes)
 
 
@@ -111,12 +116,14 @@ def _edges(span: int):
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             edges = []
-            for text, copy, anchors in zip(*(batch.column(c) for c in ("text", "copy", "hashes"))):
+            for text, times, copy, anchors in zip(*(batch.column(c) for c in ("text", "times", "copy", "hashes"))):
                 own = np.empty(0, np.uint64)
-                # A copy's edges all start in its first document, which brings them.
+                # A copy's edges all start in its first document, which brings those that other texts may have too.
                 if anchors.is_valid and not copy.as_py():
+                    counted = anchors.values.to_numpy()
+                    shared = counted[counted >> 48 > min(times.as_py(), _MOST_COUNTED - 1)] & (1 << 48) - 1
                     words = word_hashes(_bytes(text), WHITE_SPACE)
-                    own = np.unique(ngram_hashes(words, span)[_among(edge_anchors(words, span), anchors)])
+                    own = np.unique(ngram_hashes(words, span)[_among(edge_anchors(words, span), shared)])
                 edges.append(own)
             yield _hash_rows(batch, edges, "edge")
     return find
@@ -133,7 +140,7 @@ def _remove(span: int):
                 if copy.as_py() and len(words) >= span:
                     words = []
                 elif edges.is_valid:
-                    starts = _among(ngram_hashes(word_hashes(text, WHITE_SPACE), span), edges)
+                    starts = _among(ngram_hashes(word_hashes(text, WHITE_SPACE), span), edges.values.to_numpy())
                     depth = np.zeros(len(words) + 1, np.int64)
                     depth[starts] += 1
                     depth[starts + span] -= 1
