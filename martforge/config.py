@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 from datetime import datetime, timezone
@@ -61,8 +60,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder used for checkpoints and for marts without an explicit location.
 
     On a cluster this is ``spark.checkpoint.dir`` (or the context's checkpoint
-    dir). Only when neither is set, as in a local test session, a fresh local
-    folder is created and registered.
+    dir). Only in a local session, where all tasks share this machine's disk,
+    a fresh local folder stands in when neither is set.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -70,15 +69,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="martforge-checkpoints-")
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
-    """A new, unique folder under the checkpoint dir for one job's mart or stream state."""
-    base = checkpoint_dir(spark)
-    path = f"{base}/martforge-{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    """A new, unique path under the checkpoint dir for one job's mart or stream state; writers create the folder."""
+    return f"{checkpoint_dir(spark)}/martforge-{label}-{uuid.uuid4().hex[:12]}"

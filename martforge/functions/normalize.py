@@ -29,7 +29,7 @@ _NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 _PLAIN_DECIMAL = r"^-?\d+(\.\d+)?$"
 _PLAIN_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)$"
 _EIGHT_DIGITS = r"^\d{8}$"
-_ISO = r"^(\d{4}-\d{2}-\d{2})(?:[ T](\d{2}:\d{2})(:\d{2})?(?:\.\d+)?)?(?:Z|[+-]\d{2}:?\d{2})?$"
+_ISO = r"^(\d{4}-\d{2}-\d{2})(?:[ T](\d{2}:\d{2})(:\d{2})?(?:\.\d+)?)?(?:Z|[+-]\d{2}:\d{2})?$"
 _US_DATE = r"^(\d{2})/(\d{2})/(\d{4})$"
 # Unicode white space at either end (Java regex; (?U) makes \s Unicode-aware).
 _OUTER_SPACE = r"(?U)^\s+|\s+$"
@@ -66,15 +66,27 @@ def parse_long(c) -> Column:
     """Text → bigint, truncating toward zero; null when it is not a number or does not fit 64 bits.
 
     A trailing '.0' and exponents are accepted ('12.0' → 12, '1e3' → 1000).
-    Without an exponent the integer part is taken as written, so no digit of
-    a long fraction can round it up; with one, the value is read as a decimal.
+    The digits before the decimal point, moved by the exponent, are taken as
+    written, so no digit of a long fraction can round them up.
     """
     s = strip_space(c)
     sign = F.regexp_extract(s, r"^([+-]?)", 1)
     digits = F.regexp_extract(s, r"^[+-]?(\d*)", 1)
     integer_part = F.concat(sign, F.when(digits == "", F.lit("0")).otherwise(digits)).try_cast("bigint")
-    with_exponent = s.try_cast(_WIDE_DECIMAL).try_cast("bigint")
-    return F.when(s.rlike(_PLAIN_NUMBER), integer_part).when(s.rlike(_NUMBER), with_exponent)
+    return F.when(s.rlike(_PLAIN_NUMBER), integer_part).when(s.rlike(_NUMBER), _with_exponent(s, sign, digits))
+
+
+def _with_exponent(s: Column, sign: Column, digits: Column) -> Column:
+    """The integer part of a number with an exponent; null when it does not fit 64 bits."""
+    written = F.concat(digits, F.regexp_extract(s, r"\.(\d*)", 1))
+    significant = F.regexp_replace(written, "^0+", "")
+    exponent = F.regexp_extract(s, r"[eE]([+-]?\d+)$", 1)
+    # A longer exponent than an int holds moves the point beyond any digit.
+    moved = F.coalesce(exponent.try_cast("int"), F.when(exponent.startswith("-"), -10**9).otherwise(10**9))
+    point = F.length(digits) + moved.cast("bigint") - (F.length(written) - F.length(significant))
+    shifted = F.substring(F.rpad(significant, 19, "0"), F.lit(1), point.cast("int"))
+    return F.when((significant == "") | (point <= 0), F.lit(0).cast("bigint")) \
+        .when(point <= 19, F.concat(sign, shifted).try_cast("bigint"))
 
 
 def normalize_int(c, default: int | None = 0) -> Column:

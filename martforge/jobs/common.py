@@ -11,9 +11,6 @@ from martforge.plans.sales_mart import RunReport, run_sales_mart
 from martforge.plans.store import MartStore
 from martforge.sources.tables import Sources
 
-_FIRST_LOADS: dict = {}
-
-
 def sources(spark: SparkSession, source_dir: str) -> Sources:
     prepare_session(spark)
     return Sources.from_dir(spark, source_dir)
@@ -21,17 +18,10 @@ def sources(spark: SparkSession, source_dir: str) -> Sources:
 
 def first_load(spark: SparkSession, source_dir: str, cutoff: datetime = DEFAULT_CUTOFF,
                run_ts: datetime = DEFAULT_RUN_TS) -> tuple[MartStore, RunReport]:
-    """A mart after one full load of ``source_dir`` into an empty mart.
-
-    Built once per session and parameters (a mart is a pure function of its
-    source and parameters), then shared by the jobs that report on it.
-    """
-    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), cutoff, run_ts)
-    if key not in _FIRST_LOADS:
-        mart_dir = new_work_dir(spark, "mart")
-        report = run_sales_mart(spark, sources(spark, source_dir), mart_dir, cutoff=cutoff, run_ts=run_ts)
-        _FIRST_LOADS[key] = (MartStore(spark, mart_dir), report)
-    return _FIRST_LOADS[key]
+    """A new mart after one full load of ``source_dir``."""
+    mart_dir = new_work_dir(spark, "mart")
+    report = run_sales_mart(spark, sources(spark, source_dir), mart_dir, cutoff=cutoff, run_ts=run_ts)
+    return MartStore(spark, mart_dir), report
 
 
 def first_load_tables(spark: SparkSession, source_dir: str, cutoff: datetime = DEFAULT_CUTOFF,

@@ -139,8 +139,11 @@ def check_type2_versions(dim: DataFrame, key: str = "customer_pk") -> DataFrame:
                          F.max(F.coalesce("end_date", F.lit("9999-12-31").cast("timestamp")))
                          .over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("_prev_end"))
     overlap = ordered.filter(F.col("_prev_end") > F.col("start_date")).select(key, F.lit("overlap").alias("problem"))
-    starts = dim.select(F.col(key).alias("_k"), F.col("start_date").alias("_s")).distinct()
-    closed = dim.filter(F.col("end_date").isNotNull()).select(key, "end_date")
-    gap = closed.join(starts, (closed[key] == starts["_k"]) & (closed["end_date"] == starts["_s"]), "left_anti") \
+    starts = dim.groupBy(F.col(key).alias("_k"), F.col("start_date").alias("_s")).agg(F.count(F.lit(1)).alias("_versions"))
+    closed = dim.filter(F.col("end_date").isNotNull()).select(key, "start_date", "end_date")
+    # A version that ends where it starts needs another one that starts there.
+    follows = (closed[key] == starts["_k"]) & (closed["end_date"] == starts["_s"]) \
+        & ((closed["start_date"] != closed["end_date"]) | (starts["_versions"] > 1))
+    gap = closed.join(starts, follows, "left_anti") \
         .select(key, F.lit("gap").alias("problem"))
     return reduce(DataFrame.unionByName, [two_current, no_current, overlap, gap, flag]).distinct()

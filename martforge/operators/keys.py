@@ -6,8 +6,8 @@ one task, and ``monotonically_increasing_id`` alone leaves gaps that depend
 on the layout. Instead the rows are range-partitioned on the order columns
 (Spark samples the boundaries, so a hot leading column is still split by the
 next one), numbered inside each partition, and shifted by the row counts of
-the partitions before them. Only those per-partition counts, one number per
-partition, reach the driver.
+the partitions before them. Those offsets, one row per partition, are joined
+by broadcast.
 
 The numbered rows are checkpointed to the session's checkpoint folder before
 the counts are taken: range boundaries come from a sample, and a recomputed
@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martforge.config import checkpoint_dir
@@ -33,8 +33,8 @@ def assign_surrogate_keys(df: DataFrame, order_by: Sequence[str], key_column: st
     """Add ``key_column`` = ``start_after`` + 1, 2, ... in ``order_by`` order.
 
     ``start_after`` is a number, or the current table (its maximum
-    ``key_column``, 0 when empty, is then read in the same job as the
-    per-partition counts). ``order_by`` must identify rows uniquely for the
+    ``key_column``, 0 when empty, then counts as rows before the first
+    partition). ``order_by`` must identify rows uniquely for the
     numbering to be reproducible; the result does not depend on how the input
     is split.
     """
@@ -48,23 +48,14 @@ def assign_surrogate_keys(df: DataFrame, order_by: Sequence[str], key_column: st
         .withColumn("_row_id", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
-    part = F.shiftright(F.col("_row_id"), _PARTITION_BITS)
-    counts_df = numbered.groupBy(part.alias("p")).agg(F.count(F.lit(1)).alias("n"))
+    counts = numbered.groupBy(F.shiftright("_row_id", _PARTITION_BITS).alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     if isinstance(start_after, DataFrame):
-        current_max = start_after.agg(F.lit(-1).cast("long").alias("p"),
-                                      F.coalesce(F.max(key_column), F.lit(0)).cast("long").alias("n"))
-        counts_df = counts_df.unionByName(current_max)
-    counts = dict((int(r["p"]), int(r["n"])) for r in counts_df.collect())
-    if isinstance(start_after, DataFrame):
-        start_after = counts.pop(-1)
-    offsets, running = {}, 0
-    for p in sorted(counts):
-        offsets[p] = running
-        running += counts[p]
-    offset: Column = F.lit(0).cast("long")
-    if offsets:
-        mapping = F.create_map(*[x for p, o in offsets.items() for x in (F.lit(p), F.lit(o).cast("long"))])
-        offset = F.coalesce(mapping[part], F.lit(0).cast("long"))
+        start = start_after.agg(F.coalesce(F.max(key_column), F.lit(0)).cast("long").alias("_n"))
+    else:
+        start = spark.range(1).select(F.lit(start_after).cast("long").alias("_n"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.unionByName(start.select(F.lit(-1).cast("long").alias("_part"), "_n")) \
+        .select("_part", F.sum("_n").over(earlier).alias("_offset"))
     local = F.col("_row_id").bitwiseAND(F.lit((1 << _PARTITION_BITS) - 1))
-    return numbered.withColumn(key_column, F.lit(start_after).cast("long") + offset + local + 1) \
-        .drop("_row_id")
+    return numbered.withColumn("_part", F.shiftright("_row_id", _PARTITION_BITS)).join(F.broadcast(offsets), "_part") \
+        .withColumn(key_column, F.col("_offset") + local + 1).drop("_row_id", "_part", "_offset")

@@ -211,12 +211,10 @@ def late_arriving_orders(headers: DataFrame, bookmark: datetime) -> DataFrame:
 def duplicate_delivery_report(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """Keys delivered more than once, how often, and whether every copy is identical (nulls equal)."""
     def report(df: DataFrame, table: str, key: str) -> DataFrame:
-        whole = F.to_json(F.struct(*[F.col(c) for c in df.columns]))
-        per_key = df.groupBy(key).agg(
-            F.count(F.lit(1)).alias("copies"), F.min(whole).alias("_first"), F.max(whole).alias("_last"))
-        return per_key.filter(F.col("copies") > 1).select(
-            F.lit(table).alias("table_name"), F.col(key).alias("key_value"), "copies",
-            (F.col("_first") == F.col("_last")).alias("identical"))
+        repeated = df.groupBy(key).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
+        whole = F.struct(*df.columns)
+        return df.join(repeated, key).groupBy(key, "copies").agg(F.min(whole).eqNullSafe(F.max(whole)).alias("identical")) \
+            .select(F.lit(table).alias("table_name"), F.col(key).alias("key_value"), "copies", "identical")
     return report(headers, "order_headers", "sales_order_id") \
         .unionByName(report(lines, "order_details", "sales_order_detail_id"))
 

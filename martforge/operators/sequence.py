@@ -32,22 +32,15 @@ def max_before(df: DataFrame, order_column: str, value_column: str, out: str,
               .repartitionByRange(n, F.col("_order").asc_nulls_last())
               .withColumn("_part", F.spark_partition_id())
               .checkpoint(eager=True))
-    maxima = sorted(staged.filter(F.col("_order").isNotNull()).groupBy("_part")
-                    .agg(F.max(value_column).alias("m")).collect())
-    earlier, running = {}, None
-    for row in maxima:
-        earlier[row["_part"]] = running
-        if row["m"] is not None:
-            running = row["m"] if running is None else max(running, row["m"])
-    value_type = df.schema[value_column].dataType
-    before_partition = F.lit(None).cast(value_type)
-    pairs = [x for p, m in earlier.items() if m is not None for x in (F.lit(p), F.lit(m).cast(value_type))]
-    if pairs:
-        before_partition = F.create_map(*pairs)[F.col("_part")]
+    # One row for each partition, so small enough to broadcast and for a window over all of it.
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = staged.filter(F.col("_order").isNotNull()).groupBy("_part").agg(F.max(value_column).alias("_max")) \
+        .select("_part", F.max("_max").over(earlier).alias("_before"))
     frame = Window.partitionBy("_part").orderBy("_order").rangeBetween(Window.unboundedPreceding, -1)
     within = F.max(value_column).over(frame)
-    combined = F.when(F.col("_order").isNotNull(), F.greatest(within, before_partition))
-    return staged.withColumn(out, combined).drop("_order", "_part")
+    combined = F.when(F.col("_order").isNotNull(), F.greatest(within, "_before"))
+    return staged.join(F.broadcast(before), "_part", "left").withColumn(out, combined) \
+        .select(*df.columns, out)
 
 
 def flag_late_arrivals(df: DataFrame, arrival_column: str = "modified_date", event_column: str = "order_date",

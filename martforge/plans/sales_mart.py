@@ -15,13 +15,13 @@ only advances on success.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from martforge import schemas
-from martforge.config import DEFAULT_CUTOFF, DEFAULT_RUN_TS, PROCESS_NAME, prepare_session
+from martforge.config import DEFAULT_CUTOFF, PROCESS_NAME, prepare_session
 from martforge.operators import extracts as X
 from martforge.operators.checks import check_appended_facts, check_foreign_keys, check_keys
 from martforge.operators.dimensions import (
@@ -73,14 +73,14 @@ def build_extracts(sources: Sources, cutoff: datetime) -> dict:
 
 
 def run_sales_mart(spark: SparkSession, sources: Sources, mart_dir: str, cutoff: datetime | None = None,
-                   run_ts: datetime = DEFAULT_RUN_TS, process_name: str = PROCESS_NAME,
-                   checks: bool = True, null_store_key: int | None = None,
+                   run_ts: datetime | None = None, process_name: str = PROCESS_NAME,
+                   null_store_key: int | None = None,
                    known_state: ControlState | None = None) -> RunReport:
     """Run one load of the mart at ``mart_dir``.
 
     ``cutoff`` overrides the bookmark; without one the run continues from the
     process's bookmark (inclusive), or from the far-past default on a first
-    run. ``run_ts`` stamps dimension versions and fact rows. ``null_store_key``
+    run. ``run_ts`` (default: now) stamps dimension versions and fact rows. ``null_store_key``
     (off by default) files orders without a store under one reseller of that
     key instead of leaving them out of the reseller fact. ``known_state`` is
     the process's control state when the caller already holds it (the
@@ -88,6 +88,7 @@ def run_sales_mart(spark: SparkSession, sources: Sources, mart_dir: str, cutoff:
     control log.
     """
     prepare_session(spark)
+    run_ts = run_ts or datetime.now(timezone.utc)
     store = MartStore(spark, mart_dir)
     state = known_state if known_state is not None else store.committed(process_name)
     run_id = state.run_id + 1
@@ -160,25 +161,25 @@ def run_sales_mart(spark: SparkSession, sources: Sources, mart_dir: str, cutoff:
             "fact_internet_sales": lambda: append("fact_internet_sales", "internet", "dim_customer"),
             "fact_reseller_sales": lambda: append("fact_reseller_sales", "reseller", "dim_reseller"),
         }
-        if checks:
-            steps["dimension_checks"] = lambda: check_keys(dimensions).limit(5).collect()
+        def violations(check: str, found: DataFrame) -> int:
+            return store.write(found, store.violations_path(check, run_id))
+
+        steps["dimension_keys"] = lambda: violations("dimension_keys", check_keys(dimensions))
         done = run_concurrently(steps)
         report.appended = {t: done[t] for t in FACT_TABLES}
-        problems = done.get("dimension_checks", [])
 
         # 4. Integrity of the facts through the rows this run appended (earlier rows were checked by
         #    earlier runs, facts only grow and dimension keys are never removed).
-        if checks:
-            appended = {t: store.read_facts_of_run(t, run_id) for t in FACT_TABLES}
-            previous = {t: store.read_facts(t, prev) for t in FACT_TABLES}
-            scoped = dict(dimensions, **appended)
-            found = run_concurrently({
-                "keys": lambda: check_appended_facts(previous, appended, dimensions).limit(5).collect(),
-                "foreign_keys": lambda: check_foreign_keys(scoped).limit(5).collect(),
-            })
-            problems = problems + found["keys"] + found["foreign_keys"]
-        if problems:
-            raise IntegrityError(f"integrity check failed: {[p.asDict() for p in problems]}")
+        appended = {t: store.read_facts_of_run(t, run_id) for t in FACT_TABLES}
+        previous = {t: store.read_facts(t, prev) for t in FACT_TABLES}
+        scoped = dict(dimensions, **appended)
+        problems = {"dimension_keys": done["dimension_keys"]} | run_concurrently({
+            "fact_keys": lambda: violations("fact_keys", check_appended_facts(previous, appended, dimensions)),
+            "foreign_keys": lambda: violations("foreign_keys", check_foreign_keys(scoped)),
+        })
+        if any(problems.values()):
+            listed = ", ".join(f"{n} in {store.violations_path(check, run_id)}" for check, n in problems.items() if n)
+            raise IntegrityError(f"integrity check failed: {listed}")
 
         # 5. Bookmark and control row, last.
         bookmark = max([d for d in (state.last_run, loaded_max) if d is not None], default=None)
@@ -189,5 +190,5 @@ def run_sales_mart(spark: SparkSession, sources: Sources, mart_dir: str, cutoff:
         report.state_after = ControlState(run_id=run_id, last_run=bookmark, entry=state.entry + 1)
         return report
     except Exception as error:
-        store.record(process_name, state.last_run, 0, 0, "ERROR", str(error)[:4000], state.run_id)
+        store.record(process_name, state.last_run, 0, 0, "ERROR", str(error), state.run_id)
         raise

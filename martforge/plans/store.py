@@ -7,11 +7,11 @@ Layout under the mart root::
     staging/<extract>/run=<n>/  the run's extracts, typed
     control_loads/entry=<k>/  one audit row per write, never rewritten
 
-A run reads run n-1 and writes run n, so no write replaces its own input.
-The control row is written last; readers take the run named by the latest
-control row of the process, so a run that fails part-way is invisible and a
-retry of the same run number overwrites its leftovers. One writer per
-process at a time is assumed.
+Runs are numbered through the whole mart, whichever process makes them. A run
+reads run n-1 and writes run n, so no write replaces its own input. The control
+row is written last, and never over another one; readers take the latest run
+with a control row, so a run that fails part-way is invisible and the next one
+overwrites its leftovers. One writer per mart at a time is assumed.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ _CONTROL_LOG = StructType(schemas.CONTROL_LOADS.fields + [StructField("entry", L
 
 @dataclass(frozen=True)
 class ControlState:
-    """The committed state of a process: last successful run and its bookmark (wall-clock)."""
+    """What a process starts from: the mart's last successful run and the process's own bookmark (wall-clock)."""
 
     run_id: int = 0
     last_run: datetime | None = None
@@ -54,6 +54,9 @@ class MartStore:
     def staging_path(self, extract: str, run_id: int) -> str:
         return f"{self.root}/staging/{extract}/run={run_id}"
 
+    def violations_path(self, check: str, run_id: int) -> str:
+        return f"{self.root}/violations/{check}/run={run_id}"
+
     # -- reading ---------------------------------------------------------
     def empty(self, table: str) -> DataFrame:
         return self.spark.createDataFrame([], schemas.MART_TABLES[table])
@@ -80,11 +83,10 @@ class MartStore:
     def read_staging(self, extract: str, schema, run_id: int) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.staging_path(extract, run_id))
 
-    def snapshot(self, run_id: int | None = None, process_name: str | None = None) -> dict:
-        """Every mart table as readers see it after ``run_id`` (default: the committed run)."""
+    def snapshot(self, run_id: int | None = None) -> dict:
+        """Every mart table as readers see it after ``run_id`` (default: the last successful run)."""
         if run_id is None:
-            from martforge.config import PROCESS_NAME
-            run_id = self.committed(process_name or PROCESS_NAME).run_id
+            run_id = self._control_log().agg(F.coalesce(F.max("run_id"), F.lit(0))).first()[0]
         tables = {t: self.read(t, run_id) for t in DIMENSION_TABLES}
         tables.update({t: self.read_facts(t, run_id) for t in FACT_TABLES})
         tables["control_loads"] = self.control_table()
@@ -137,21 +139,12 @@ class MartStore:
             .select(*schemas.CONTROL_LOADS.fieldNames())
 
     def committed(self, process_name: str) -> ControlState:
-        """The process's committed run and bookmark, and the last control entry number (one small read)."""
-        log = self._control_log()
-        latest = Window.partitionBy("process_name").orderBy(F.col("entry").desc())
-        rows = log.withColumn("_rank", F.row_number().over(latest)) \
-            .filter((F.col("_rank") == 1) & (F.col("process_name") == process_name)) \
-            .select("run_id", F.col("last_run").cast("timestamp_ntz").alias("last_run"), "entry") \
-            .unionByName(log.agg(F.lit(None).cast("long").alias("run_id"),
-                                 F.lit(None).cast("timestamp_ntz").alias("last_run"),
-                                 F.coalesce(F.max("entry"), F.lit(0)).cast("long").alias("entry"))) \
-            .collect()
-        last_entry = max(int(r["entry"] or 0) for r in rows)
-        mine = [r for r in rows if r["run_id"] is not None]
-        if not mine:
-            return ControlState(entry=last_entry)
-        return ControlState(run_id=int(mine[0]["run_id"]), last_run=mine[0]["last_run"], entry=last_entry)
+        """The mart's last run, the process's bookmark and the last control entry number (one small read)."""
+        mine = F.when(F.col("process_name") == process_name, F.col("entry"))
+        row = self._control_log().agg(
+            F.coalesce(F.max("run_id"), F.lit(0)).alias("run_id"), F.coalesce(F.max("entry"), F.lit(0)).alias("entry"),
+            F.max_by(F.col("last_run").cast("timestamp_ntz"), mine).alias("last_run")).first()
+        return ControlState(run_id=row["run_id"], last_run=row["last_run"], entry=row["entry"])
 
     def record(self, process_name: str, last_run: datetime | None, rows_extracted: int, rows_loaded: int,
                status: str, message: str, run_id: int, entry: int | None = None) -> DataFrame:
@@ -164,6 +157,6 @@ class MartStore:
         instant = last_run.replace(tzinfo=timezone.utc) if last_run is not None and last_run.tzinfo is None \
             else last_run
         row = [(process_name, instant, int(rows_extracted), int(rows_loaded), status, message, int(run_id), entry)]
-        self.spark.createDataFrame(row, _CONTROL_LOG).coalesce(1).write.mode("overwrite") \
+        self.spark.createDataFrame(row, _CONTROL_LOG).coalesce(1).write.mode("error") \
             .parquet(f"{self.root}/control_loads/entry={entry}")
         return self.control_table().filter(F.col("process_name") == process_name)

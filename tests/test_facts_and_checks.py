@@ -135,3 +135,13 @@ def test_create_tables_is_idempotent(spark):
     assert store.create_tables() == []
     assert spark.read.parquet(store.path("dim_customer", 0)).schema == schemas.DIM_CUSTOMER
     assert store.committed("anything").run_id == 0
+
+
+def test_type2_check_reports_the_gap_behind_a_version_without_length(spark):
+    from martforge.operators.checks import check_type2_versions
+
+    rows = [(1, "2024-01-01", "2024-01-01", False), (1, "2024-02-01", None, True),
+            (2, "2024-01-01", "2024-01-01", False), (2, "2024-01-01", None, True)]
+    dim = spark.createDataFrame(rows, "customer_pk long, start_date string, end_date string, is_current boolean") \
+        .selectExpr("customer_pk", "timestamp(start_date) as start_date", "timestamp(end_date) as end_date", "is_current")
+    assert [tuple(r) for r in check_type2_versions(dim).collect()] == [(1, "gap")]

@@ -90,3 +90,20 @@ def test_late_flags(spark):
     df = spark.createDataFrame(rows, "id int, order_date timestamp_ntz, modified_date timestamp_ntz")
     got = {r["id"]: r["late"] for r in flag_late_arrivals(df).collect()}
     assert got == {1: False, 2: True, 3: False, 4: False, 5: True}
+
+
+def test_late_flags_do_not_depend_on_the_process_zone(spark, monkeypatch):
+    import time
+
+    from martforge.operators.sequence import flag_late_arrivals
+
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        rows = [(i, f"2024-01-01 {i:02d}:00:00", f"2024-01-01 {i:02d}:00:00") for i in range(20)] + [(99, "2024-01-02", "2024-01-01 05:30:00")]
+        df = spark.createDataFrame(rows, "id long, modified string, ordered string") \
+            .selectExpr("id", "cast(modified as timestamp_ntz) as modified_date", "cast(ordered as timestamp_ntz) as order_date")
+        assert [r["id"] for r in flag_late_arrivals(df).filter("late").collect()] == [99]
+    finally:
+        monkeypatch.undo()
+        time.tzset()

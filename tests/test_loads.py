@@ -136,3 +136,59 @@ def test_changed_source_updates_dimensions_not_facts(spark, sf001):
     accounts = src.table("customer_accounts").filter(F.col("person_id") == person).select("customer_id")
     affected = store.read("dim_customer", 1).join(accounts, F.col("customer_pk") == F.col("customer_id")).count()
     assert store.read("dim_customer", 2).count() == store.read("dim_customer", 1).count() + affected
+
+
+def test_processes_share_a_mart_without_overwriting_each_other(spark, sf001):
+    src = Sources.from_dir(spark, sf001)
+    mart = tempfile.mkdtemp(prefix="mart-")
+    store = MartStore(spark, mart)
+    run_sales_mart(spark, src.bounded(datetime(2024, 1, 1)), mart)
+    before = fact_keys(store, 1)
+    other = run_sales_mart(spark, src, mart, cutoff=datetime(2025, 1, 1), process_name="other")
+    after = fact_keys(store, other.run_id)
+    assert other.run_id == 2 and sum(other.appended.values()) > 0
+    for table, rows in before.items():
+        assert set(rows) < set(after[table]) and len(after[table]) == len(rows) + other.appended[table]
+    control = {r["process_name"]: r["run_id"] for r in store.control_table().collect()}
+    assert control == {PROCESS_NAME: 1, "other": 2}
+    assert store.committed(PROCESS_NAME).last_run < datetime(2024, 1, 1) < store.committed("other").last_run
+
+
+def test_a_fault_between_facts_and_control_row_fails_any_run(spark, sf001, monkeypatch):
+    from martforge.plans import sales_mart
+    from martforge.plans.backfill import backfill_months
+
+    src = Sources.from_dir(spark, sf001)
+    mart = tempfile.mkdtemp(prefix="mart-")
+    real, calls = sales_mart.fact_rows, []
+
+    def faulty(*args, **options):  # a made-up fault: the second month's facts name a product that doesn't exist
+        calls.append(args)
+        rows = real(*args, **options)
+        return rows.withColumn("product_sk", F.lit(-5).cast("long")) if len(calls) in (3, 4) else rows
+
+    monkeypatch.setattr(sales_mart, "fact_rows", faulty)
+    with pytest.raises(sales_mart.IntegrityError, match="foreign_keys"):
+        backfill_months(spark, src, mart, datetime(2024, 1, 1), 3)
+    store = MartStore(spark, mart)
+    assert store.committed(PROCESS_NAME).run_id == 1
+    listed = spark.read.parquet(store.violations_path("foreign_keys", 2))
+    assert listed.count() > 5 and {r[0] for r in listed.select("key_value").distinct().collect()} == {-5}
+    control = store.control_table().first()
+    assert control["last_status"] == "ERROR" and store.violations_path("foreign_keys", 2) in control["last_message"]
+
+    monkeypatch.undo()
+    run_sales_mart(spark, src, mart)
+    clean = tempfile.mkdtemp(prefix="mart-")
+    run_sales_mart(spark, src, clean)
+    assert fact_keys(store, 2) == fact_keys(MartStore(spark, clean), 1)
+
+
+def test_versions_of_two_loads_follow_each_other(spark, sf001):
+    src = Sources.from_dir(spark, sf001)
+    mart = tempfile.mkdtemp(prefix="mart-")
+    run_sales_mart(spark, src, mart)
+    persons = src.table("persons").withColumn("last_name", F.lit("Newname"))
+    run_sales_mart(spark, src.with_table("persons", persons), mart, cutoff=datetime(2000, 1, 1))
+    closed = MartStore(spark, mart).read("dim_customer", 2).filter("end_date is not null")
+    assert closed.count() > 0 and closed.filter("start_date >= end_date").count() == 0

@@ -139,3 +139,12 @@ def test_truncate_to_second(spark):
     df = spark.createDataFrame([(datetime(2024, 1, 1, 10, 0, 5, 987000),), (datetime(2024, 1, 2),)], "v timestamp_ntz")
     assert [r[0] for r in df.select(N.truncate_to_second("v")).collect()] == [
         datetime(2024, 1, 1, 10, 0, 5), datetime(2024, 1, 2)]
+
+
+def test_exponents_move_the_point_and_truncate(spark):
+    values = {"12.99999999999999999999e0": 12, "-12.99999999999999999999e0": -12, "1e3": 1000, "0.00012e5": 12, "129e-1": 12,
+              "9007199254740993e0": 9007199254740993, "1e19": 0, "9223372036854775807e0": 9223372036854775807, "0e99999999999": 0,
+              "1e99999999999": 0, "1e-99999999999": 0, ".5e1": 5, "0.00000000000000000000000000000000000000001e42": 10}
+    df = spark.createDataFrame([(v,) for v in values], "value string")
+    from martforge.functions.normalize import normalize_int
+    assert {r[0]: r[1] for r in df.select("value", normalize_int("value")).collect()} == values

@@ -15,7 +15,7 @@ getcontext().prec = 80
 
 NUMBER = re.compile(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?")
 PLAIN = re.compile(r"[+-]?(\d+\.?\d*|\.\d+)")
-ISO = re.compile(r"(\d{4}-\d{2}-\d{2})(?:[ T](\d{2}:\d{2})(:\d{2})?(?:\.\d+)?)?(?:Z|[+-]\d{2}:?\d{2})?")
+ISO = re.compile(r"(\d{4}-\d{2}-\d{2})(?:[ T](\d{2}:\d{2})(:\d{2})?(?:\.\d+)?)?(?:Z|[+-]\d{2}:\d{2})?")
 
 
 def py_int(value):
@@ -29,7 +29,7 @@ def py_int(value):
             return 0
         if d.adjusted() >= 20:
             return 0
-        v = int(d.quantize(Decimal("1e-18"), ROUND_HALF_UP))
+        v = int(d)
     else:
         return 0
     return v if -2 ** 63 <= v < 2 ** 63 else 0

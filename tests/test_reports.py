@@ -34,3 +34,15 @@ def test_quantiles_within_rank_error(spark, sf01):
         at_or_below = sum(v <= value for v in values)
         assert below <= (q + 0.01) * n and at_or_below >= (q - 0.01) * n, (channel, q)
     assert len(got) == 3 * len(by_channel)
+
+
+def test_copies_that_differ_by_a_microsecond_are_not_identical(spark):
+    from martforge.operators.reports import duplicate_delivery_report
+
+    rows = [(1, None, "2024-01-01 00:00:00.000001"), (1, None, "2024-01-01 00:00:00.000002"), (2, None, "2024-01-01"),
+            (2, None, "2024-01-01"), (3, "once", "2024-01-01")]
+    make = lambda key: spark.createDataFrame(rows, f"{key} long, note string, at string").selectExpr(key, "note", "cast(at as timestamp_ntz) as at")
+    found = duplicate_delivery_report(make("sales_order_id"), make("sales_order_detail_id")).collect()
+    assert sorted((r["table_name"], r["key_value"], r["copies"], r["identical"]) for r in found) == [
+        ("order_details", 1, 2, False), ("order_details", 2, 2, True),
+        ("order_headers", 1, 2, False), ("order_headers", 2, 2, True)]
