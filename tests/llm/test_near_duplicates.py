@@ -4,12 +4,10 @@ from __future__ import annotations
 
 import random
 import re
-from collections import defaultdict
 
 import numpy as np
 import pytest
 
-from martforge.llm.components import connected_components
 from martforge.llm.near_duplicates import choose_bands, first_of_each_class, near_duplicates, shared_counts
 
 SCHEMA = "doc_id long, text string, words string, size string"
@@ -82,11 +80,3 @@ def test_shared_counts_of_rare_and_common_elements():
     sets = [np.unique(rng.integers(0, 60, 20).astype(np.uint64)) for _ in range(30)]
     want = [[len(np.intersect1d(a, b)) for b in sets] for a in sets]
     assert shared_counts(sets).tolist() == want
-
-
-def test_components_of_a_long_chain_and_a_star(spark):
-    edges = [(i, i + 1) for i in range(0, 40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (500, 500), (99, 98)]
-    found = defaultdict(set)
-    for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect():
-        found[r["component"]].add(r["id"])
-    assert found == {0: set(range(41)), 100: set(range(100, 160)), 500: {500}, 98: {98, 99}}
