@@ -53,6 +53,7 @@ class RunReport:
 
     run_id: int
     cutoff: datetime
+    run_ts: datetime | None = None
     extracted: dict = field(default_factory=dict)
     appended: dict = field(default_factory=dict)
     dimension_rows: dict = field(default_factory=dict)
@@ -94,7 +95,7 @@ def run_sales_mart(spark: SparkSession, sources: Sources, mart_dir: str, cutoff:
     run_id = state.run_id + 1
     if cutoff is None:
         cutoff = state.last_run or DEFAULT_CUTOFF
-    report = RunReport(run_id=run_id, cutoff=cutoff)
+    report = RunReport(run_id=run_id, cutoff=cutoff, run_ts=run_ts)
     try:
         # 1-2. Extract and stage each extract once per run, then build the dimension that reads it.
         #      Each dimension depends only on its own extract, so every "stage, then build" chain
@@ -192,3 +193,27 @@ def run_sales_mart(spark: SparkSession, sources: Sources, mart_dir: str, cutoff:
     except Exception as error:
         store.record(process_name, state.last_run, 0, 0, "ERROR", str(error), state.run_id)
         raise
+
+
+def step_rows(store: MartStore, report: RunReport, null_store_key: int | None = None) -> dict[str, int]:
+    """Rows that each step of a finished run handled.
+
+    Extracts count what they staged, upserts their input with one row for each
+    key, the customer dimension its closed and opened versions, facts the rows
+    added. The counts come from the run's own tables, not from another pass
+    over the source.
+    """
+    def staged(name: str) -> DataFrame:
+        return store.read_staging(name, EXTRACT_SCHEMAS[name], report.run_id)
+
+    at = F.lit(report.run_ts).cast("timestamp")
+    versions = store.read("dim_customer", report.run_id) \
+        .agg(F.count_if(F.col("start_date") == at) + F.count_if(F.col("end_date") == at)).first()[0]
+    return {
+        "extract_order_headers": report.extracted["headers"], "extract_order_items": report.extracted["items"],
+        **{f"extract_{name}": report.extracted[name] for name in ("customers", "products", "resellers", "salespersons")},
+        "upsert_dim_product": product_updates(staged("products")).count(),
+        "upsert_dim_reseller": reseller_updates(staged("resellers"), null_store_key).count(),
+        "upsert_dim_salesperson": salesperson_updates(staged("salespersons")).count(),
+        "scd2_customers": int(versions), **{table: report.appended[table] for table in FACT_TABLES},
+    }

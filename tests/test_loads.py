@@ -192,3 +192,20 @@ def test_versions_of_two_loads_follow_each_other(spark, sf001):
     run_sales_mart(spark, src.with_table("persons", persons), mart, cutoff=datetime(2000, 1, 1))
     closed = MartStore(spark, mart).read("dim_customer", 2).filter("end_date is not null")
     assert closed.count() > 0 and closed.filter("start_date >= end_date").count() == 0
+
+
+def test_command_counts_each_step_and_fails_with_the_load(spark, sf001, capsys, tmp_path):
+    from martforge.__main__ import main
+    from martforge.jobs.loads import load_step_counts
+
+    main([sf001, str(tmp_path / "mart")])
+    printed = dict(line.split(": ") for line in capsys.readouterr().out.splitlines() if line.count(": ") == 1)
+    rows = {(r["run"], r["step"]): r["rows"] for r in load_step_counts(spark, sf001).collect()}
+    assert len(rows) == 24 and {s: int(n) for s, n in printed.items()} == {s: n for (run, s), n in rows.items() if run == 1}
+    last = ("scd2_customers", "fact_internet_sales", "fact_reseller_sales")
+    assert all(n == (0 if s in last else rows[1, s]) for (run, s), n in rows.items() if run == 2)
+    control = MartStore(spark, str(tmp_path / "mart")).control_table().first()
+    assert control["rows_extracted"] == sum(n for (run, s), n in rows.items() if run == 1 and s.startswith("extract_"))
+    assert control["rows_loaded"] == rows[1, last[1]] + rows[1, last[2]]
+    with pytest.raises(Exception):
+        main([str(tmp_path / "nowhere"), str(tmp_path / "mart")])
