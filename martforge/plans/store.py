@@ -4,6 +4,7 @@ Layout under the mart root::
 
     <table>/run=<n>/          dimensions: the whole table as of run n
                               facts: the rows run n appended
+    <fact>/streamed/stream=<s>/batch=<b>/  the rows a stream's batch appended
     staging/<extract>/run=<n>/  the run's extracts, typed
     control_loads/entry=<k>/  one audit row per write, never rewritten
 
@@ -21,7 +22,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from martforge import schemas
 
@@ -54,6 +55,9 @@ class MartStore:
     def staging_path(self, extract: str, run_id: int) -> str:
         return f"{self.root}/staging/{extract}/run={run_id}"
 
+    def streamed_path(self, table: str) -> str:
+        return f"{self.root}/{table}/streamed"
+
     def violations_path(self, check: str, run_id: int) -> str:
         return f"{self.root}/violations/{check}/run={run_id}"
 
@@ -67,12 +71,22 @@ class MartStore:
             return self.empty(table)
         return self.spark.read.schema(schemas.MART_TABLES[table]).parquet(self.path(table, run_id))
 
-    def read_facts(self, table: str, up_to_run: int) -> DataFrame:
-        """All rows a fact table gained in runs 1..``up_to_run``."""
-        if up_to_run <= 0:
-            return self.empty(table)
+    def read_facts(self, table: str, up_to_run: int, but_batch: tuple[str, int] | None = None) -> DataFrame:
+        """All rows a fact table gained in runs 1..``up_to_run`` and from streams.
+
+        Streamed rows are there as soon as their batch is. ``but_batch`` names a
+        stream and one of its batches to leave out.
+        """
+        schema = schemas.MART_TABLES[table]
         paths = [self.path(table, r) for r in range(1, up_to_run + 1)]
-        return self.spark.read.schema(schemas.MART_TABLES[table]).parquet(*paths)
+        rows = self.spark.read.schema(schema).parquet(*paths) if paths else self.empty(table)
+        if not self.exists(self.streamed_path(table)):
+            return rows
+        streamed = self.spark.read.schema(StructType([*schema.fields, StructField("stream", StringType()), StructField("batch", LongType())])) \
+            .parquet(self.streamed_path(table))
+        if but_batch:
+            streamed = streamed.filter((F.col("stream") != but_batch[0]) | (F.col("batch") != but_batch[1]))
+        return rows.unionByName(streamed.drop("stream", "batch"))
 
     def read_facts_of_run(self, table: str, run_id: int) -> DataFrame:
         """The rows a fact table gained in run ``run_id`` alone."""
@@ -86,7 +100,7 @@ class MartStore:
     def snapshot(self, run_id: int | None = None) -> dict:
         """Every mart table as readers see it after ``run_id`` (default: the last successful run)."""
         if run_id is None:
-            run_id = self._control_log().agg(F.coalesce(F.max("run_id"), F.lit(0))).first()[0]
+            run_id = self.last_run()
         tables = {t: self.read(t, run_id) for t in DIMENSION_TABLES}
         tables.update({t: self.read_facts(t, run_id) for t in FACT_TABLES})
         tables["control_loads"] = self.control_table()
@@ -131,6 +145,10 @@ class MartStore:
             return self.spark.createDataFrame([], _CONTROL_LOG)
         return self.spark.read.schema(_CONTROL_LOG).option("recursiveFileLookup", "true").parquet(path)
 
+    def last_run(self) -> int:
+        """The mart's last successful run, 0 before the first."""
+        return self._control_log().agg(F.coalesce(F.max("run_id"), F.lit(0))).first()[0]
+
     def control_table(self) -> DataFrame:
         """One row per process: its latest control row."""
         log = self._control_log()

@@ -5,12 +5,15 @@ from __future__ import annotations
 import os
 import shutil
 import tempfile
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
 from martforge.jobs.common import first_load_tables
 from martforge.sources.tables import Sources
-from martforge.streaming.facts import sales_fact_stream, start_fact_stream
+from martforge.plans.sales_mart import run_sales_mart
+from martforge.plans.store import MartStore
+from martforge.streaming.facts import sales_fact_stream, start_fact_stream, start_mart_fact_stream
 from martforge.streaming.headers import DailyTotalsSink, start_daily_totals
 
 COLUMNS = ["sale_pk", "order_detail_id", "date_key", "customer_sk", "product_sk", "quantity", "unit_price",
@@ -104,3 +107,27 @@ def test_bounded_gap_fact_stream_matches_batch(spark, sf001):
     got = sorted(tuple(r) for r in spark.read.parquet(f"{work}/facts").select(*COLUMNS).collect())
     expected = sorted(tuple(r) for r in mart["fact_internet_sales"].select(*COLUMNS).collect())
     assert got == expected
+
+
+def test_streamed_and_loaded_facts_share_the_mart(spark, sf001):
+    src = Sources.from_dir(spark, sf001)
+    mart_dir, work = tempfile.mkdtemp(prefix="mart-"), tempfile.mkdtemp(prefix="stream-")
+    store = MartStore(spark, mart_dir)
+    loaded = run_sales_mart(spark, src.bounded(datetime(2024, 1, 1)), mart_dir).appended["fact_internet_sales"]
+    mart = first_load_tables(spark, sf001)
+
+    def stream(checkpoint):
+        headers = spark.readStream.schema(src.order_headers.schema).parquet(f"{sf001}/order_headers.parquet*")
+        lines = spark.readStream.schema(src.order_details.schema).parquet(f"{sf001}/order_details.parquet*")
+        facts = sales_fact_stream(headers, lines, src.table("customer_accounts"), mart["dim_product"], mart["dim_customer"], "internet")
+        start_mart_fact_stream(facts, mart_dir, "fact_internet_sales", "internet", f"{work}/{checkpoint}").awaitTermination()
+
+    stream("first")
+    rows = store.snapshot()["fact_internet_sales"]
+    keys = lambda df: sorted(tuple(r) for r in df.select("sale_pk", "order_detail_id").collect())
+    assert 0 < loaded < rows.count() and keys(rows) == keys(mart["fact_internet_sales"])
+    assert rows.select("sale_sk").distinct().count() == rows.count()
+    stream("lost checkpoint")  # every batch comes again and replaces itself
+    assert keys(store.snapshot()["fact_internet_sales"]) == keys(mart["fact_internet_sales"])
+    after = run_sales_mart(spark, src, mart_dir, cutoff=datetime(2000, 1, 1))
+    assert after.appended["fact_internet_sales"] == 0
