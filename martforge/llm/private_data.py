@@ -131,8 +131,10 @@ def find_private_data(documents: DataFrame) -> DataFrame:
 
 def span_list(kinds: tuple[str, ...]) -> Column:
     """All spans of ``kinds`` as kind:start:end, joined by commas."""
-    parts = [F.transform(k, lambda s, k=k: F.concat_ws(":", F.lit(k), s["start"], s["end"])) for k in kinds]
-    return F.array_join(F.concat(*parts), ",")
+    def of(kind: str) -> Column:
+        return F.transform(kind, lambda s: F.concat_ws(":", F.lit(kind), s["start"], s["end"]))
+
+    return F.array_join(F.concat(*map(of, kinds)), ",")
 
 
 def private_data_report(spark: SparkSession, folder: str) -> DataFrame:
