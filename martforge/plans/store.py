@@ -156,6 +156,12 @@ class MartStore:
         return log.withColumn("_rank", F.row_number().over(latest)).filter(F.col("_rank") == 1) \
             .select(*schemas.CONTROL_LOADS.fieldNames())
 
+    def control_history(self) -> DataFrame:
+        """Every control row ever written, failed runs included; ``attempt`` numbers those of a process from 1."""
+        written = Window.partitionBy("process_name").orderBy("entry")
+        return self._control_log().withColumn("attempt", F.row_number().over(written)) \
+            .select("process_name", "attempt", *schemas.CONTROL_LOADS.fieldNames()[1:])
+
     def committed(self, process_name: str) -> ControlState:
         """The mart's last run, the process's bookmark and the last control entry number (one small read)."""
         mine = F.when(F.col("process_name") == process_name, F.col("entry"))
