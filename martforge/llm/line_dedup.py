@@ -23,7 +23,7 @@ from pyspark.sql.types import IntegerType, StructType
 from martforge.llm.tables import read_table, with_rest, without_rest
 
 EDITS = 2
-# Shorter lines (list marks, "Yes.") repeat by chance and stay.
+# Shorter lines go only if they repeat exactly: two changes can make another word of them.
 SHORTEST = 20
 # Lines of one key compared with each other in one unit of work.
 BLOCK_LINES = 500
@@ -37,13 +37,14 @@ def repeated_lines(documents: DataFrame, edits: int = EDITS, shortest: int = SHO
     """Per document: doc_id, text without repeated lines, n_lines, n_removed, and ``rest``, its other columns.
 
     A line is a repeat if a line within ``edits`` character changes of it comes
-    earlier, by doc_id and then by position. Outer white space doesn't count,
-    and lines of fewer than ``shortest`` characters stay. A null text stays
+    earlier, by doc_id and then by position. Outer white space doesn't count.
+    Lines of fewer than ``shortest`` characters are repeats only of equal ones,
+    and blank lines, which hold no text, stay. A null text stays
     null and has no lines; documents without a doc_id have no place in the
     order, so they stay whole and make nothing a repeat. Repeated rows are alike.
     """
     texts = with_rest(documents)
-    lines = documents.where("doc_id is not null").select("doc_id", "text").mapInArrow(_line_hashes(shortest), _LINE)
+    lines = documents.where("doc_id is not null").select("doc_id", "text").mapInArrow(_line_hashes, _LINE)
     first = lines.groupBy("line_hash").agg(F.min(F.struct("doc_id", "line")).alias("first"))
     exact = _by_document(lines.join(first, "line_hash").where(F.struct("doc_id", "line") > F.col("first")))
 
@@ -91,14 +92,12 @@ def _line_batch(rows: list[tuple]) -> pa.RecordBatch:
                                       names=["doc_id", "line", "line_hash"])
 
 
-def _line_hashes(shortest: int):
-    def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield _line_batch([
-                (doc, number, _line_hash(line.strip()))
-                for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist())
-                for number, line in enumerate((text or "").split("\n")) if len(line.strip()) >= shortest])
-    return find
+def _line_hashes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield _line_batch([
+            (doc, number, _line_hash(line))
+            for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist())
+            for number, line in enumerate(map(str.strip, (text or "").split("\n"))) if line])
 
 
 def segments(length: int, edits: int) -> list[tuple[int, int]]:

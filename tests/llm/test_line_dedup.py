@@ -55,13 +55,15 @@ def test_similar_lines_share_a_key(edits):
 
 def plain(rows, edits, shortest):
     """What stays of each text; rows have distinct ids."""
-    earlier, out = [], {}
+    earlier, seen, out = [], set(), {}
     for doc, text in sorted(rows):
         kept = []
         for line in (text or "").split("\n"):
             own = line.strip()
             if len(own) < shortest:
-                kept.append(line)
+                if own not in seen:
+                    kept.append(line)
+                seen |= {own} - {""}
                 continue
             if not any(distance(own, x) <= edits for x in earlier if abs(len(x) - len(own)) <= edits):
                 kept.append(line)
@@ -93,9 +95,15 @@ def test_counts_repeated_rows_and_missing_ids(spark):
     rows = [(1, f"{line}\nshort"), (1, f"{line}\nshort"), (1, f"other text\n{line}"), (2, f"{line}!\nshort"), (None, line)]
     frame = spark.createDataFrame([("", i, 0, t, "") for i, t in rows], SCHEMA)
     found = sorted(((r["doc_id"], r["n_lines"], r["n_removed"]) for r in repeated_lines(frame).collect()), key=str)
-    assert [x for x in found if x[0] != 1] == [(2, 2, 1), (None, 1, 0)]
+    assert [x for x in found if x[0] != 1] == [(2, 2, 2), (None, 1, 0)]
     assert [x for x in found if x[0] == 1] in ([(1, 2, 0), (1, 2, 0), (1, 2, 1)], [(1, 2, 0), (1, 2, 1), (1, 2, 1)])
 
 
+def test_short_lines_go_only_if_equal(spark):
+    rows = [(1, "Read on.\n\nfirst text"), (2, " Read on.\n\nRead in.\n-"), (3, "-\nlast text\nRead on.")]
+    found = repeated_lines(spark.createDataFrame([("", i, 0, t, "") for i, t in rows], SCHEMA)).collect()
+    assert {r["doc_id"]: r["text"] for r in found} == {1: rows[0][1], 2: "\nRead in.\n-", 3: "last text"}
+
+
 def test_empty_table(spark):
     assert without_repeated_lines(spark.createDataFrame([], SCHEMA)).collect() == []
