@@ -5,7 +5,8 @@ bucket. Where a neighbour's projections may fall follows from how far away
 neighbours are, which a bounded sample shows. So a query visits its own bucket
 and then perturbed ones in the order of their estimated chance to hold a
 neighbour, until the chances add up to the wanted recall. The candidates of all
-tables are compared exactly and merged.
+tables are compared exactly and merged. Queries that met too few vectors are
+compared with all of them.
 
 Inner products become distances by one more dimension that gives every vector
 the length of the longest one.
@@ -130,7 +131,22 @@ def nearest_vectors(embeddings: DataFrame, is_query, neighbours: int = NEIGHBOUR
     index = fit_tables(vectors, neighbours, tables, recall)
     if index is None:
         return embeddings.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    rows = vectors.select("vec_id", "vector", is_query.alias("is_query")).mapInArrow(_bucket_rows(index), _ROW)
+    asked = vectors.select("vec_id", "vector", is_query.alias("is_query"))
+    found = pinned(_best_of_buckets(asked.mapInArrow(_bucket_rows(index), _ROW), neighbours, block))
+    wanted = min(neighbours, vectors.count() - 1)
+    complete = found.where(F.col("rank") == wanted).select(F.col("query_id").alias("vec_id"))
+    short = pinned(asked.where("is_query").join(complete, "vec_id", "left_anti").select("vec_id", "vector"))
+    if not wanted or short.isEmpty():
+        return found
+    # One bucket holds these queries and every vector.
+    everything = short.withColumn("is_query", F.lit(True)).union(vectors.select("vec_id", "vector", F.lit(False))) \
+        .select(F.lit(0).alias("table"), F.lit(0).cast("long").alias("bucket"), "is_query", "vec_id", "vector")
+    return found.join(short.select(F.col("vec_id").alias("query_id")), "query_id", "left_anti") \
+        .union(_best_of_buckets(everything, neighbours, block))
+
+
+def _best_of_buckets(rows: DataFrame, neighbours: int, block: int) -> DataFrame:
+    """query_id, rank, vec_id and score of the nearest vectors that each query shares a bucket with."""
     sizes = rows.groupBy("table", "bucket").agg(
         F.ceil(F.count_if("is_query") / block).cast("int").alias("query_parts"),
         F.ceil(F.count_if(~F.col("is_query")) / block).cast("int").alias("vector_parts")).where("query_parts > 0 and vector_parts > 0")

@@ -58,6 +58,16 @@ def test_ties_unusable_and_repeated_vectors(spark):
     assert [i for i, _ in found[300]] == list(range(20))
 
 
+def test_queries_that_meet_too_few_vectors_search_all(spark):
+    # Beside the long vector all others fall into one bucket, which most queries don't visit at this recall.
+    matrix = np.random.default_rng(4).standard_normal((1500, 8))
+    matrix /= np.linalg.norm(matrix, axis=1)[:, None]
+    matrix[7] *= 1000
+    vectors = {i: v.tolist() for i, v in enumerate(matrix)}
+    want, found = full_search(vectors, 20), search(spark, vectors.items(), tables=1, recall=0.2, block=400)
+    assert {q: [i for i, _ in rows] for q, rows in found.items()} == {q: [i for i, _ in rows] for q, rows in want.items()}
+
+
 def test_few_and_no_vectors(spark):
     assert search(spark, [(0, [1.0, 2.0]), (1, [2.0, 1.0]), (2, [-1.0, 0.0])]) == {0: [(1, 4.0), (2, -1.0)]}
     assert search(spark, []) == {}
