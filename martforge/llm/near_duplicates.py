@@ -19,8 +19,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
-from martforge.llm.tables import pinned, read_table
+from martforge.llm.tables import pinned, read_table, with_rest, without_rest
 from martforge.llm.wordhash import LETTERS_AND_DIGITS, ngram_hashes, word_hashes
 from martforge.operators.components import connected_components
 
@@ -76,19 +77,9 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, ngram:
     links and a class of their own, rows without a doc_id a null class.
     Repeated doc_ids with the same words count as copies.
     """
-    bands, rows = choose_bands(similarity, recall)
-    signed = pinned(documents.select("doc_id", "text").mapInArrow(
-        _signer(ngram, bands, rows), "doc_id long, words long, size int, bands array<long>"))
-    # One row for each distinct word sequence, known by the hash of its words.
-    texts = pinned(
-        signed.where("size > 0 and doc_id is not null").groupBy(F.col("words").alias("id"))
-        .agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"), F.first("size").alias("size"),
-             F.first("bands").alias("bands")))
-    compared = _compare(documents, texts, _candidate_clusters(texts), similarity, ngram, block_ngrams)
-    classes = connected_components(compared.select(F.col("id").alias("a"), F.col("root").alias("b")))
-    links = compared.groupBy("id").agg(F.sum("links").alias("links"))
-    classed = texts.select("id", "doc_id", "copies").join(classes, "id", "left") \
-        .withColumn("component", F.coalesce("component", "id"))
+    signed = _signed(documents, similarity, ngram, recall)
+    classed, links = _classed_texts(documents.where("doc_id is not null"), signed.where("doc_id is not null"),
+                                    similarity, ngram, block_ngrams)
     first = classed.groupBy("component").agg(F.min("doc_id").alias("class_id"))
     of_text = (
         classed.join(first, "component").join(links, "id", "left")
@@ -103,6 +94,28 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, ngram:
     )
 
 
+def _signed(documents: DataFrame, similarity: float, ngram: int, recall: float) -> DataFrame:
+    """doc_id, hash of the words, number of n-grams and band hashes of every row."""
+    bands, rows = choose_bands(similarity, recall)
+    return pinned(documents.select("doc_id", "text").mapInArrow(
+        _signer(ngram, bands, rows), "doc_id long, words long, size int, bands array<long>"))
+
+
+def _classed_texts(documents: DataFrame, signed: DataFrame, similarity: float, ngram: int,
+                   block_ngrams: int) -> tuple[DataFrame, DataFrame]:
+    """(id, smallest doc_id, copies and component of each distinct word sequence; id and links of those compared)."""
+    # One row for each distinct word sequence, known by the hash of its words.
+    texts = pinned(
+        signed.where("size > 0").groupBy(F.col("words").alias("id"))
+        .agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"), F.first("size").alias("size"),
+             F.first("bands").alias("bands")))
+    compared = _compare(documents, texts, _candidate_clusters(texts), similarity, ngram, block_ngrams)
+    classes = connected_components(compared.select(F.col("id").alias("a"), F.col("root").alias("b")))
+    classed = texts.select("id", "doc_id", "copies").join(classes, "id", "left") \
+        .withColumn("component", F.coalesce("component", "id"))
+    return classed, compared.groupBy("id").agg(F.sum("links").alias("links"))
+
+
 def _signer(ngram: int, bands: int, rows: int):
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -139,8 +152,9 @@ def _compare(documents: DataFrame, texts: DataFrame, clusters: DataFrame, simila
         .select("id", "copies", "cluster", "block",
                 F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
     )
-    grams = documents.select("doc_id", "text").join(members.select("doc_id").distinct(), "doc_id") \
-        .select("text").mapInArrow(_gram_sets(ngram), "id long, grams binary")
+    # Texts that only rows without a doc_id have are found among all such rows.
+    grams = documents.select("doc_id", "text").join(members.select("doc_id").distinct(), "doc_id").select("text") \
+        .union(documents.where("doc_id is null").select("text")).mapInArrow(_gram_sets(ngram), "id long, grams binary")
     units = placed.join(grams, "id").repartition("cluster", "low", "high") \
         .sortWithinPartitions("cluster", "low", "high", "id")
     return pinned(units.select("cluster", "low", "high", "block", "id", "copies", "grams")
@@ -235,13 +249,43 @@ def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
     return counts
 
 
-def first_of_each_class(documents: DataFrame, **options) -> DataFrame:
-    """The documents without near duplicates: of each class the row with the smallest doc_id stays.
+def first_of_each_class(documents: DataFrame, similarity: float = SIMILARITY, ngram: int = NGRAM,
+                        recall: float = RECALL, block_ngrams: int = BLOCK_NGRAMS) -> DataFrame:
+    """The documents without near duplicates: of each class one row with the smallest doc_id stays.
 
-    Rows without a doc_id can't be told apart, so all of them stay.
+    Rows are told apart by doc_id and words together, so a doc_id may come with
+    several texts. Rows without a doc_id take part and come last in the order.
+    Rows without words all stay.
     """
-    found = near_duplicates(documents, **options).select("doc_id", "class_id").where("doc_id <> class_id").distinct()
-    return documents.join(found.select("doc_id"), "doc_id", "left_anti").select(*documents.columns)
+    signed = _signed(documents, similarity, ngram, recall)
+    classed, _ = _classed_texts(documents, signed, similarity, ngram, block_ngrams)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "id")
+    firsts = pinned(classed.groupBy("component").agg(F.min(order).alias("first"))
+                    .select(F.col("first.id").alias("words"), F.col("first.doc_id").alias("first_id")))
+    stays = F.col("words").isNull() | F.col("found") & F.col("doc_id").eqNullSafe(F.col("first_id"))
+    marked = firsts.withColumn("found", F.lit(True))
+    ids = pinned(
+        signed.select("doc_id", F.when(F.col("size") > 0, F.col("words")).alias("words")).join(marked, "words", "left")
+        .groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows"), F.count_if(stays).alias("staying"))
+        .where("doc_id is null or rows > 1 or staying = 0"))
+    left = documents.where("doc_id is not null").join(ids.select("doc_id"), "doc_id", "left_anti").select(*documents.columns)
+    shared = ids.where("doc_id is null or staying > 0")
+    if shared.isEmpty():
+        return left
+    # Only rows that share their doc_id, or have none, need a look at their words.
+    rows = with_rest(documents)
+    rows = rows.join(shared.select("doc_id"), "doc_id", "left_semi").union(rows.where("doc_id is null"))
+    schema = StructType([*rows.schema.fields]).add("words", LongType())
+    rows = rows.mapInArrow(_with_words, schema).join(marked, "words", "left").where(stays)
+    rows = rows.where("words is null").union(rows.where("words is not null").dropDuplicates(["words"]))
+    return left.union(without_rest(rows, documents.columns))
+
+
+def _with_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = [text_ngrams(text.as_py()) for text in batch.column("text")]
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([key if len(grams) else None for key, grams in found], pa.int64())],
+                                         names=[*batch.schema.names, "words"])
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -61,7 +61,20 @@ def test_repeated_and_missing_ids(spark):
     found = sorted(((r["doc_id"], r["class_id"], r["n_links"]) for r in near_duplicates(frame).collect()), key=str)
     assert found == sorted([(1, 1, 2), (1, 1, 2), (1, 1, 0), (2, 1, 2), (None, None, 2), (None, None, 0)], key=str)
     kept = sorted(((r["doc_id"], r["text"]) for r in first_of_each_class(frame).collect()), key=str)
-    assert kept == sorted([r for r in rows if r[0] != 2], key=str)
+    assert kept == sorted([(1, text), (1, "other words altogether in this one"), (None, None)], key=str)
+
+
+def test_one_row_of_each_class_stays_whatever_its_ids(spark):
+    base = [f"w{i}" for i in range(60)]
+    text, near = " ".join(base), " ".join(base[:-1] + ["new"])
+    alone, unnamed = "a text that stands alone here", " ".join(f"u{i}" for i in range(60))
+    rows = [(3, text), (5, near), (5, alone), (7, text), (None, near), (None, unnamed), (None, unnamed + " more"), (None, unnamed), (8, "")]
+    frame = spark.createDataFrame([(i, t, "w", "s") for i, t in rows], SCHEMA)
+    found = first_of_each_class(frame)
+    assert found.columns == frame.columns
+    kept = [(r["doc_id"], r["text"]) for r in found.collect()]
+    assert sorted((x for x in kept if x[0] is not None)) == [(3, text), (5, alone), (8, "")]
+    assert [x for x in kept if x[0] is None] in ([(None, unnamed)], [(None, unnamed + " more")])
 
 
 def test_empty_table(spark):
