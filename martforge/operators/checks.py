@@ -39,62 +39,52 @@ FOREIGN_KEYS = [
 KEY_VIOLATION_COLUMNS = ["table_name", "column_name", "check", "key_value", "n"]
 
 
-def _duplicates(df: DataFrame, table: str, column: str) -> DataFrame:
-    return (df.filter(F.col(column).isNotNull()).groupBy(column).count().filter(F.col("count") > 1)
-            .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-                    F.lit("duplicate").alias("check"), F.col(column).cast("string").alias("key_value"),
-                    F.col("count").alias("n")))
+def _entries(df: DataFrame, table: str, unique: list[str], required: list[str], current: str | None = None) -> DataFrame:
+    """The values of each row that a rule of the table looks at: unique columns, current versions and missing values."""
+    entry = lambda column, check, value: F.struct(F.lit(column).alias("column_name"), F.lit(check).alias("check"),
+                                                  value.cast("string").alias("key_value"))
+    found = [F.when(F.col(c).isNotNull(), entry(c, "duplicate", F.col(c))) for c in unique]
+    found += [F.when(F.col(c).isNull(), entry(c, "null", F.lit(None))) for c in required]
+    if current:
+        found.append(F.when(F.col("is_current"), entry(current, "current", F.col(current))))
+    return df.select(F.lit(table).alias("table_name"), F.array(*found).alias("values"))
 
 
-def _current(df: DataFrame, table: str, key: str) -> DataFrame:
-    return (df.filter(F.col("is_current")).groupBy(key).count().filter(F.col("count") > 1)
-            .select(F.lit(table).alias("table_name"), F.lit(key).alias("column_name"),
-                    F.lit("current").alias("check"), F.col(key).cast("string").alias("key_value"),
-                    F.col("count").alias("n")))
-
-
-def _nulls_of(df: DataFrame, table: str, columns: list[str]) -> DataFrame:
-    """Null counts of several columns of one table in a single pass, one row per column with nulls."""
-    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
-    rows = F.explode(F.array(*[
-        F.struct(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"), F.lit("null").alias("check"),
-                 F.lit(None).cast("string").alias("key_value"), F.col(c).cast("long").alias("n"))
-        for c in columns]))
-    return counts.select(rows.alias("v")).select("v.*").filter(F.col("n") > 0)
+def _violations(entries: list[DataFrame]) -> DataFrame:
+    """Missing values and repeated ones, counted for all tables in one aggregation."""
+    values = reduce(DataFrame.unionByName, entries).select("table_name", F.inline("values"))
+    return values.filter("column_name is not null").groupBy("table_name", "column_name", "check", "key_value") \
+        .agg(F.count(F.lit(1)).alias("n")).filter((F.col("check") == "null") | (F.col("n") > 1))
 
 
 def check_keys(tables: dict) -> DataFrame:
     """Violations of primary keys, unique natural keys, required columns and single current versions."""
-    must_be_present, must_be_unique = {}, {}
-    for table, column in PRIMARY_KEYS:
-        must_be_present.setdefault(table, []).append(column)
-        must_be_unique.setdefault(table, []).append(column)
-    for table, column in UNIQUE_KEYS:
-        must_be_unique.setdefault(table, []).append(column)
-    for table, column in REQUIRED:
-        must_be_present.setdefault(table, []).append(column)
-    parts = []
-    for table, columns in must_be_present.items():
-        if table in tables:
-            parts.append(_nulls_of(tables[table], table, columns))
-    for table, columns in must_be_unique.items():
-        if table in tables:
-            parts += [_duplicates(tables[table], table, c) for c in columns]
-    if "dim_customer" in tables:
-        parts.append(_current(tables["dim_customer"], "dim_customer", "customer_pk"))
-    return reduce(DataFrame.unionByName, parts)
+    rules = {table: ([], []) for table, _ in PRIMARY_KEYS if table in tables}
+    for checked, kinds in ((PRIMARY_KEYS, (0, 1)), (UNIQUE_KEYS, (0,)), (REQUIRED, (1,))):
+        for table, column in checked:
+            for kind in kinds if table in rules else ():
+                rules[table][kind].append(column)
+    return _violations([_entries(tables[table], table, unique, required, "customer_pk" if table == "dim_customer" else None)
+                        for table, (unique, required) in rules.items()])
 
 
 def check_foreign_keys(tables: dict) -> DataFrame:
-    """Fact rows whose non-null key has no dimension row. Null keys (lookup misses) are allowed."""
-    parts = []
-    for fact, column, dim, dim_column in FOREIGN_KEYS:
-        keys = tables[dim].select(F.col(dim_column).alias("_dim_key")).distinct()
-        dangling = tables[fact].filter(F.col(column).isNotNull()) \
-            .join(keys, F.col(column) == keys["_dim_key"], "left_anti")
-        parts.append(dangling.select(F.lit(fact).alias("table_name"), F.lit(column).alias("column_name"),
-                                     "sale_sk", F.col(column).cast("long").alias("key_value")))
-    return reduce(DataFrame.unionByName, parts)
+    """Fact rows whose non-null key has no dimension row. Null keys (lookup misses) are allowed.
+
+    The facts' distinct keys are compared with all dimensions at once; the
+    facts are read again only for keys that are missing there.
+    """
+    relations = [relation for relation in FOREIGN_KEYS if relation[0] in tables]
+    uses = []
+    for fact in dict.fromkeys(relation[0] for relation in relations):
+        keys = [F.struct(F.lit(column).alias("column_name"), F.lit(dim).alias("dim"), F.col(column).cast("long").alias("key_value"))
+                for name, column, dim, _ in relations if name == fact]
+        uses.append(tables[fact].select(F.lit(fact).alias("table_name"), "sale_sk", F.inline(F.array(*keys))).filter("key_value is not null"))
+    uses = reduce(DataFrame.unionByName, uses)
+    known = reduce(DataFrame.unionByName, [tables[dim].select(F.lit(dim).alias("dim"), F.col(key).cast("long").alias("key_value"))
+                                           for dim, key in dict.fromkeys(relation[2:] for relation in relations)])
+    missing = uses.select("dim", "key_value").distinct().join(known, ["dim", "key_value"], "left_anti")
+    return uses.join(missing, ["dim", "key_value"], "left_semi").select("table_name", "column_name", "sale_sk", "key_value")
 
 
 def check_appended_facts(previous_facts: dict, appended: dict, tables: dict) -> DataFrame:
@@ -102,21 +92,17 @@ def check_appended_facts(previous_facts: dict, appended: dict, tables: dict) ->
 
     Facts only grow and dimension keys are never removed, so rows checked by
     earlier runs stay valid. The new rows' ``sale_sk`` must be present,
-    unique among themselves and above every earlier key (``previous_facts``
-    holds each fact's earlier rows, of which only the maximum is read); their
-    foreign keys must exist in the dimensions of this run.
+    unique among themselves and above every earlier key. ``previous_facts``
+    holds each fact's largest earlier key, or its earlier rows, of which only
+    that key is read.
     """
-    parts = []
+    parts = [_violations([_entries(rows, fact, ["sale_sk"], ["sale_sk"]) for fact, rows in appended.items()])]
     for fact, rows in appended.items():
-        parts += [_duplicates(rows, fact, "sale_sk"), _nulls_of(rows, fact, ["sale_sk"])]
-        tagged = rows.select("sale_sk", F.lit(True).alias("_new")).unionByName(
-            previous_facts[fact].select("sale_sk", F.lit(False).alias("_new")))
-        overlap = tagged.agg(F.min(F.when(F.col("_new"), F.col("sale_sk"))).alias("_min"),
-                             F.max(F.when(~F.col("_new"), F.col("sale_sk"))).alias("_max")) \
-            .filter(F.col("_min") <= F.col("_max"))
-        parts.append(overlap.select(F.lit(fact).alias("table_name"), F.lit("sale_sk").alias("column_name"),
-                                    F.lit("duplicate").alias("check"), F.col("_min").cast("string").alias("key_value"),
-                                    F.lit(1).cast("long").alias("n")))
+        earlier = previous_facts[fact]
+        largest = earlier.agg(F.max("sale_sk")).scalar() if isinstance(earlier, DataFrame) else F.lit(earlier)
+        parts.append(rows.filter(F.col("sale_sk") <= largest).select(
+            F.lit(fact).alias("table_name"), F.lit("sale_sk").alias("column_name"), F.lit("duplicate").alias("check"),
+            F.col("sale_sk").cast("string").alias("key_value"), F.lit(1).cast("long").alias("n")))
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -25,7 +25,8 @@ CUSTOMER_TRACKED = ["customer_name", "email", "city", "state", "country"]
 CUSTOMER_BLANK_AS_NULL = ["email", "city", "state", "country"]
 
 
-def upsert_type1(current: DataFrame, updates: DataFrame, key: str, surrogate: str | None = None) -> DataFrame:
+def upsert_type1(current: DataFrame, updates: DataFrame, key: str, surrogate: str | None = None,
+                 at_most: int | None = None) -> DataFrame:
     """Type 1 upsert on the natural ``key``.
 
     New keys are inserted (with fresh surrogate keys after the current
@@ -33,7 +34,7 @@ def upsert_type1(current: DataFrame, updates: DataFrame, key: str, surrogate: st
     included, and keep their surrogate key; keys absent from ``updates`` stay.
     Columns of ``current`` that ``updates`` does not carry are kept as they
     were for matched keys and null for new ones. ``updates`` must hold one
-    row per key.
+    row per key; ``at_most`` is an upper bound of their number, if known.
     """
     columns = current.columns
     carried = [c for c in columns if c not in updates.columns and c != surrogate]
@@ -56,7 +57,7 @@ def upsert_type1(current: DataFrame, updates: DataFrame, key: str, surrogate: st
     new_rows = joined.filter(F.col(f"_old_{key}").isNull()) \
         .select(*[(F.col(c) if c in updates.columns else F.lit(None).cast(current.schema[c].dataType)).alias(c)
                   for c in columns if c != surrogate])
-    numbered = assign_surrogate_keys(new_rows, [key], surrogate, start_after=current)
+    numbered = assign_surrogate_keys(new_rows, [key], surrogate, start_after=current, at_most=at_most)
     return existing.unionByName(numbered.select(*columns))
 
 
@@ -136,7 +137,8 @@ class Type2Result:
 
 def scd2_merge(current: DataFrame, incoming: DataFrame, run_ts: datetime, key: str = "customer_pk",
                surrogate: str = "customer_sk", tracked: Sequence[str] = tuple(CUSTOMER_TRACKED),
-               blank_as_null: Sequence[str] = tuple(CUSTOMER_BLANK_AS_NULL)) -> Type2Result:
+               blank_as_null: Sequence[str] = tuple(CUSTOMER_BLANK_AS_NULL),
+               at_most: int | None = None) -> Type2Result:
     """Type 2 load: close changed current versions and open versions for new and changed keys.
 
     ``incoming`` holds one row per key with the tracked attributes. A closed
@@ -144,7 +146,8 @@ def scd2_merge(current: DataFrame, incoming: DataFrame, run_ts: datetime, key: s
     version starts at the same ``run_ts``, so versions neither overlap nor
     leave gaps. Closed versions are never touched again, keys absent from
     ``incoming`` stay current, and new versions are numbered after the
-    current maximum surrogate key in key order.
+    current maximum surrogate key in key order. ``at_most`` is an upper bound
+    of the number of incoming rows, if known.
     """
     run = F.lit(run_ts).cast("timestamp")
     classified = classify_changes(current, incoming, key, tracked)
@@ -166,7 +169,7 @@ def scd2_merge(current: DataFrame, incoming: DataFrame, run_ts: datetime, key: s
         key, *[(blank_to_null(c) if c in blank_as_null else F.col(c)).alias(c) for c in tracked],
         run.alias("start_date"), F.lit(None).cast("timestamp").alias("end_date"),
         F.lit(True).alias("is_current"))
-    numbered = assign_surrogate_keys(opened, [key], surrogate, start_after=current)
+    numbered = assign_surrogate_keys(opened, [key], surrogate, start_after=current, at_most=at_most)
     table = next_current.unionByName(numbered.select(*current.columns))
     return Type2Result(table=table, closed=closed, inserted=numbered.select(*current.columns))
 

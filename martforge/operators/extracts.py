@@ -93,14 +93,15 @@ def ordering_customer_ids(sources: Sources, cutoff: datetime = DEFAULT_CUTOFF) -
     return qualifying_headers(sources, cutoff).select("customer_id").distinct()
 
 
-def extract_customers(sources: Sources, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
+def extract_customers(sources: Sources, cutoff: datetime = DEFAULT_CUTOFF, customers: DataFrame | None = None) -> DataFrame:
     """Flattened customer attributes of customers who ordered since the cutoff.
 
+    ``customers`` holds their ``customer_id`` where the caller has staged them.
     Several rows per customer when the person has several emails or addresses.
     Text is returned as stored.
     """
     accounts = sources.table("customer_accounts").select("customer_id", "person_id") \
-        .join(ordering_customer_ids(sources, cutoff), "customer_id", "left_semi")
+        .join(customers or ordering_customer_ids(sources, cutoff), "customer_id", "left_semi")
     persons = sources.table("persons").select(
         F.col("business_entity_id").alias("person_id"),
         F.col("business_entity_id").alias("person_key"),
@@ -125,25 +126,28 @@ def sold_product_ids(sources: Sources, cutoff: datetime = DEFAULT_CUTOFF) -> Dat
         .select("product_id").distinct()
 
 
-def extract_products(sources: Sources, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
-    """Sold products with their category name and list price (null category if unclassified)."""
+def extract_products(sources: Sources, cutoff: datetime = DEFAULT_CUTOFF, sold: DataFrame | None = None) -> DataFrame:
+    """Sold products with their category name and list price (null category if unclassified).
+
+    ``sold`` holds their ``product_id`` where the caller has staged the lines.
+    """
     products = sources.table("products").select("product_id", "name", "list_price", "product_subcategory_id")
     categories = sources.lookup("product_subcategories").select("product_subcategory_id", "category_name")
     return (
-        products.join(sold_product_ids(sources, cutoff), "product_id", "left_semi")
+        products.join(sold or sold_product_ids(sources, cutoff), "product_id", "left_semi")
         .join(categories, "product_subcategory_id", "left")
         .select("product_id", F.col("name").alias("product_name"),
                 F.col("category_name").alias("category"), "list_price")
     )
 
 
-def extract_resellers(sources: Sources, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
+def extract_resellers(sources: Sources, cutoff: datetime = DEFAULT_CUTOFF, customers: DataFrame | None = None) -> DataFrame:
     """Distinct (store, store name, customer territory) of qualifying orders, storeless rows included.
 
     The territory is the ordering account's, so a store may appear with several.
-    Headers are first reduced to their distinct customers.
+    Headers are first reduced to their distinct customers, or ``customers`` holds their ``customer_id``.
     """
-    customers = ordering_customer_ids(sources, cutoff)
+    customers = customers or ordering_customer_ids(sources, cutoff)
     accounts = sources.table("customer_accounts").select("customer_id", "store_id", "territory_id")
     stores = sources.table("stores").select(F.col("business_entity_id").alias("store_id"),
                                             F.col("name").alias("store_name"))
@@ -157,9 +161,12 @@ def extract_resellers(sources: Sources, cutoff: datetime = DEFAULT_CUTOFF) -> Da
     )
 
 
-def extract_salespersons(sources: Sources, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
-    """Salespeople named on qualifying orders, with first and last name as stored."""
-    named = qualifying_headers(sources, cutoff).select("sales_person_id").distinct()
+def extract_salespersons(sources: Sources, cutoff: datetime = DEFAULT_CUTOFF, named: DataFrame | None = None) -> DataFrame:
+    """Salespeople named on qualifying orders, with first and last name as stored.
+
+    ``named`` holds their ``sales_person_id`` where the caller has staged the headers.
+    """
+    named = named or qualifying_headers(sources, cutoff).select("sales_person_id").distinct()
     staff = sources.lookup("sales_staff")
     return staff.join(named, staff.business_entity_id == named.sales_person_id, "left_semi").select(
         F.col("business_entity_id").alias("salesperson_id"),

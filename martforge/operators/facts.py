@@ -98,8 +98,13 @@ def loaded_keys_of(existing: DataFrame, candidates: DataFrame, batch_orders: Dat
 
 
 def new_fact_rows(existing: DataFrame, candidates: DataFrame, run_ts: datetime, columns: list[str],
-                  batch_orders: DataFrame | None = None) -> DataFrame:
-    """Candidates whose (sale_pk, order_detail_id) is not loaded yet, numbered after the current maximum."""
+                  batch_orders: DataFrame | None = None, start_after: int | None = None,
+                  at_most: int | None = None) -> DataFrame:
+    """Candidates whose (sale_pk, order_detail_id) is not loaded yet, numbered after the current maximum.
+
+    ``start_after`` is that maximum where the caller knows it, ``at_most`` a bound of the candidates' number.
+    """
     fresh = candidates.join(loaded_keys_of(existing, candidates, batch_orders), FACT_KEY, "left_anti")
-    numbered = assign_surrogate_keys(fresh, FACT_KEY, "sale_sk", start_after=existing)
+    numbered = assign_surrogate_keys(fresh, FACT_KEY, "sale_sk",
+                                     start_after=existing if start_after is None else start_after, at_most=at_most)
     return numbered.withColumn("load_ts", F.lit(run_ts).cast("timestamp")).select(*columns)

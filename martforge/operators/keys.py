@@ -14,6 +14,9 @@ the counts are taken: range boundaries come from a sample, and a recomputed
 upstream (after a lost executor, say) could sample differently. Pinning the
 rows makes counts and row positions agree, and lets the job resume from the
 checkpoint.
+
+Where the caller knows that there are few rows, one task sorts and numbers them
+as part of the caller's own write, without checkpoint or counts.
 """
 
 from __future__ import annotations
@@ -25,22 +28,31 @@ from pyspark.sql import functions as F
 
 from martforge.config import checkpoint_dir
 
+# Up to this many rows are numbered by one task.
+SINGLE_TASK_ROWS = 500_000
 _PARTITION_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
 def assign_surrogate_keys(df: DataFrame, order_by: Sequence[str], key_column: str,
-                          start_after: int | DataFrame = 0, partitions: int | None = None) -> DataFrame:
+                          start_after: int | DataFrame = 0, partitions: int | None = None,
+                          at_most: int | None = None) -> DataFrame:
     """Add ``key_column`` = ``start_after`` + 1, 2, ... in ``order_by`` order.
 
     ``start_after`` is a number, or the current table (its maximum
     ``key_column``, 0 when empty, then counts as rows before the first
     partition). ``order_by`` must identify rows uniquely for the
     numbering to be reproducible; the result does not depend on how the input
-    is split.
+    is split. ``at_most`` is a known upper bound of the number of rows.
     """
     spark = df.sparkSession
-    checkpoint_dir(spark)
     order = [F.col(c).asc_nulls_last() for c in order_by]
+    local = F.lit((1 << _PARTITION_BITS) - 1)
+    if at_most is not None and at_most <= SINGLE_TASK_ROWS:
+        start = start_after.agg(F.coalesce(F.max(key_column), F.lit(0)).cast("long")).scalar() \
+            if isinstance(start_after, DataFrame) else F.lit(start_after).cast("long")
+        return df.repartition(1).sortWithinPartitions(*order) \
+            .withColumn(key_column, F.monotonically_increasing_id().bitwiseAND(local) + 1 + start)
+    checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     numbered = (
         df.repartitionByRange(max(1, n), *order)
@@ -56,6 +68,5 @@ def assign_surrogate_keys(df: DataFrame, order_by: Sequence[str], key_column: st
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.unionByName(start.select(F.lit(-1).cast("long").alias("_part"), "_n")) \
         .select("_part", F.sum("_n").over(earlier).alias("_offset"))
-    local = F.col("_row_id").bitwiseAND(F.lit((1 << _PARTITION_BITS) - 1))
     return numbered.withColumn("_part", F.shiftright("_row_id", _PARTITION_BITS)).join(F.broadcast(offsets), "_part") \
-        .withColumn(key_column, F.col("_offset") + local + 1).drop("_row_id", "_part", "_offset")
+        .withColumn(key_column, F.col("_offset") + F.col("_row_id").bitwiseAND(local) + 1).drop("_row_id", "_part", "_offset")

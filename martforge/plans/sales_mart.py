@@ -1,9 +1,10 @@
 """The whole sales-mart load, made from the library's operators.
 
-One run: read the bookmark, extract and stage the six extracts (each written
-once and read back, so the source is scanned once per extract), load the
-Type 1 dimensions, the Type 2 customer dimension and the date dimension,
-append both facts, check integrity, and write the control row last.
+One run: read the bookmark, stage the order headers and lines, derive the
+customer, product, reseller and salesperson extracts from what they name (so
+each large source table is scanned once), load the Type 1 dimensions, the Type 2
+customer dimension and the date dimension, append both facts, check integrity,
+and write the control row last.
 
 Reruns are safe: facts skip lines already loaded under
 (sale_pk, order_detail_id), unchanged dimension rows stay as they are, and
@@ -62,15 +63,18 @@ class RunReport:
     state_after: ControlState | None = None
 
 
-def build_extracts(sources: Sources, cutoff: datetime) -> dict:
-    return {
-        "headers": X.extract_order_headers(sources, cutoff),
-        "items": X.extract_order_items(sources, cutoff),
-        "customers": X.extract_customers(sources, cutoff),
-        "products": X.extract_products(sources, cutoff),
-        "resellers": X.extract_resellers(sources, cutoff),
-        "salespersons": X.extract_salespersons(sources, cutoff),
-    }
+def order_extracts(sources: Sources, cutoff: datetime) -> dict[str, DataFrame]:
+    """The extracts that read the order tables."""
+    return {"headers": X.extract_order_headers(sources, cutoff), "items": X.extract_order_items(sources, cutoff)}
+
+
+def member_extract(sources: Sources, name: str, cutoff: datetime, staged: DataFrame) -> DataFrame:
+    """The extract of the customers, resellers, salespersons or products that staged headers or lines name."""
+    key, extract = {
+        "customers": ("customer_id", X.extract_customers), "resellers": ("customer_id", X.extract_resellers),
+        "salespersons": ("sales_person_id", X.extract_salespersons), "products": ("product_id", X.extract_products),
+    }[name]
+    return extract(sources, cutoff, staged.select(key).distinct())
 
 
 def run_sales_mart(spark: SparkSession, sources: Sources, mart_dir: str, cutoff: datetime | None = None,
@@ -97,10 +101,9 @@ def run_sales_mart(spark: SparkSession, sources: Sources, mart_dir: str, cutoff:
         cutoff = state.last_run or DEFAULT_CUTOFF
     report = RunReport(run_id=run_id, cutoff=cutoff, run_ts=run_ts)
     try:
-        # 1-2. Extract and stage each extract once per run, then build the dimension that reads it.
-        #      Each dimension depends only on its own extract, so every "stage, then build" chain
-        #      runs alongside the others; the staged headers also feed the date dimension.
-        extracts = build_extracts(sources, cutoff)
+        # 1-2. Stage headers and lines, then each extract of the members they name, and build the
+        #      dimension that reads it. Both chains run side by side, and so do their extracts.
+        extracts = order_extracts(sources, cutoff)
         headers_stats = Observation()
         extracts["headers"] = extracts["headers"].observe(
             headers_stats, F.max("order_date").alias("max_order_date"))
@@ -110,41 +113,54 @@ def run_sales_mart(spark: SparkSession, sources: Sources, mart_dir: str, cutoff:
             return store.read_staging(name, EXTRACT_SCHEMAS[name], run_id)
 
         builders = {
-            "dim_product": ("products", lambda: upsert_type1(
+            "dim_product": ("products", lambda n: upsert_type1(
                 store.read("dim_product", prev), product_updates(staged_extract("products")),
-                "product_pk", "product_sk")),
-            "dim_reseller": ("resellers", lambda: upsert_type1(
+                "product_pk", "product_sk", n)),
+            "dim_reseller": ("resellers", lambda n: upsert_type1(
                 store.read("dim_reseller", prev), reseller_updates(staged_extract("resellers"), null_store_key),
-                "reseller_pk", "reseller_sk")),
-            "dim_salesperson": ("salespersons", lambda: upsert_type1(
+                "reseller_pk", "reseller_sk", n)),
+            "dim_salesperson": ("salespersons", lambda n: upsert_type1(
                 store.read("dim_salesperson", prev), salesperson_updates(staged_extract("salespersons")),
                 "salesperson_pk")),
-            "dim_customer": ("customers", lambda: scd2_merge(
-                store.read("dim_customer", prev), customer_incoming(staged_extract("customers")), run_ts).table),
-            "dim_date": ("headers", lambda: populate_dim_date(store.read("dim_date", prev),
-                                                              staged_extract("headers"))),
+            "dim_customer": ("customers", lambda n: scd2_merge(
+                store.read("dim_customer", prev), customer_incoming(staged_extract("customers")), run_ts, at_most=n).table),
+            "dim_date": ("headers", lambda n: populate_dim_date(store.read("dim_date", prev),
+                                                                staged_extract("headers"))),
         }
 
-        def stage(name: str) -> int:
-            return store.write(extracts[name], store.staging_path(name, run_id))
+        def build(table: str) -> None:
+            source, builder = builders[table]
+            report.dimension_rows[table] = store.write_table(builder(report.extracted[source]), table, run_id)
 
-        def stage_and_build(name: str, tables: list) -> dict:
-            counts = {name: stage(name)}
-            for table in tables:
-                counts[table] = store.write_table(builders[table][1](), table, run_id)
-            return counts
+        def stage(name: str, extract: DataFrame) -> None:
+            report.extracted[name] = store.write(extract, store.staging_path(name, run_id))
 
-        chains = {name: [t for t, (source, _) in builders.items() if source == name] for name in extracts}
-        done = run_concurrently({name: (lambda name=name, tables=tables: stage_and_build(name, tables))
-                                 for name, tables in chains.items()})
-        report.extracted = {name: done[name][name] for name in extracts}
-        report.dimension_rows = {table: done[source][table] for table, (source, _) in builders.items()}
+        def stage_members(name: str, table: str, source: str) -> None:
+            stage(name, member_extract(sources, name, cutoff, staged_extract(source)))
+            build(table)
+
+        def from_headers() -> None:
+            stage("headers", extracts["headers"])
+            run_concurrently({
+                "dim_date": lambda: build("dim_date"),
+                "customers": lambda: stage_members("customers", "dim_customer", "headers"),
+                "resellers": lambda: stage_members("resellers", "dim_reseller", "headers"),
+                "salespersons": lambda: stage_members("salespersons", "dim_salesperson", "headers"),
+            })
+
+        def from_items() -> None:
+            stage("items", extracts["items"])
+            stage_members("products", "dim_product", "items")
+
+        run_concurrently({"headers": from_headers, "items": from_items})
         loaded_max = headers_stats.get.get("max_order_date")
         staged = {name: staged_extract(name) for name in EXTRACT_SCHEMAS}
         current = {table: store.read(table, run_id) for table in builders}
 
         # 3. Facts: append the lines not loaded yet (both facts at once). The dimensions' own key
         #    checks need nothing from the facts, so they run alongside.
+        largest = {table: store.largest_key(table, state) for table in FACT_TABLES}
+
         def append(table: str, channel: str, party: str) -> int:
             candidates = fact_rows(staged["headers"], staged["items"], channel, current["dim_product"],
                                    current[party], null_store_key)
@@ -153,7 +169,8 @@ def run_sales_mart(spark: SparkSession, sources: Sources, mart_dir: str, cutoff:
             if not (channel == "reseller" and null_store_key is not None):
                 routed = routed.filter(channel_predicate(channel))
             orders = routed.select(F.col("order_id").alias("sale_pk"))
-            fresh = new_fact_rows(existing, candidates, run_ts, schemas.MART_TABLES[table].fieldNames(), orders)
+            fresh = new_fact_rows(existing, candidates, run_ts, schemas.MART_TABLES[table].fieldNames(), orders,
+                                  start_after=largest[table], at_most=report.extracted["items"])
             return store.write_table(fresh, table, run_id)
 
         dimensions = dict(current)
@@ -172,10 +189,9 @@ def run_sales_mart(spark: SparkSession, sources: Sources, mart_dir: str, cutoff:
         # 4. Integrity of the facts through the rows this run appended (earlier rows were checked by
         #    earlier runs, facts only grow and dimension keys are never removed).
         appended = {t: store.read_facts_of_run(t, run_id) for t in FACT_TABLES}
-        previous = {t: store.read_facts(t, prev) for t in FACT_TABLES}
         scoped = dict(dimensions, **appended)
         problems = {"dimension_keys": done["dimension_keys"]} | run_concurrently({
-            "fact_keys": lambda: violations("fact_keys", check_appended_facts(previous, appended, dimensions)),
+            "fact_keys": lambda: violations("fact_keys", check_appended_facts(largest, appended, dimensions)),
             "foreign_keys": lambda: violations("foreign_keys", check_foreign_keys(scoped)),
         })
         if any(problems.values()):
@@ -186,9 +202,11 @@ def run_sales_mart(spark: SparkSession, sources: Sources, mart_dir: str, cutoff:
         bookmark = max([d for d in (state.last_run, loaded_max) if d is not None], default=None)
         report.bookmark = bookmark
         rows_loaded = sum(report.appended.values())
+        largest = {table: n + report.appended[table] for table, n in largest.items()}
         report.control = store.record(process_name, bookmark, sum(report.extracted.values()), rows_loaded,
-                                      "OK", f"Loaded {rows_loaded} rows", run_id, entry=state.entry + 1)
-        report.state_after = ControlState(run_id=run_id, last_run=bookmark, entry=state.entry + 1)
+                                      "OK", f"Loaded {rows_loaded} rows", run_id, entry=state.entry + 1,
+                                      largest_keys=largest)
+        report.state_after = ControlState(run_id=run_id, last_run=bookmark, entry=state.entry + 1, largest_keys=largest)
         return report
     except Exception as error:
         store.record(process_name, state.last_run, 0, 0, "ERROR", str(error), state.run_id)

@@ -22,23 +22,28 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, MapType, StringType, StructField, StructType
 
 from martforge import schemas
 
 FACT_TABLES = ("fact_internet_sales", "fact_reseller_sales")
 DIMENSION_TABLES = ("dim_date", "dim_customer", "dim_product", "dim_reseller", "dim_salesperson")
 
-_CONTROL_LOG = StructType(schemas.CONTROL_LOADS.fields + [StructField("entry", LongType(), True)])
+_CONTROL_LOG = StructType(schemas.CONTROL_LOADS.fields + [
+    StructField("entry", LongType(), True), StructField("largest_keys", MapType(StringType(), LongType()), True)])
 
 
 @dataclass(frozen=True)
 class ControlState:
-    """What a process starts from: the mart's last successful run and the process's own bookmark (wall-clock)."""
+    """What a process starts from: the mart's last successful run and the process's own bookmark (wall-clock).
+
+    ``largest_keys`` holds the largest ``sale_sk`` that loads gave out in each fact table, if the log knows it.
+    """
 
     run_id: int = 0
     last_run: datetime | None = None
     entry: int = 0
+    largest_keys: dict | None = None
 
 
 class MartStore:
@@ -151,10 +156,9 @@ class MartStore:
 
     def control_table(self) -> DataFrame:
         """One row per process: its latest control row."""
-        log = self._control_log()
-        latest = Window.partitionBy("process_name").orderBy(F.col("entry").desc())
-        return log.withColumn("_rank", F.row_number().over(latest)).filter(F.col("_rank") == 1) \
-            .select(*schemas.CONTROL_LOADS.fieldNames())
+        columns = schemas.CONTROL_LOADS.fieldNames()
+        return self._control_log().groupBy("process_name").agg(F.max_by(F.struct(*columns[1:]), "entry").alias("latest")) \
+            .select("process_name", "latest.*")
 
     def control_history(self) -> DataFrame:
         """Every control row ever written, failed runs included; ``attempt`` numbers those of a process from 1."""
@@ -167,20 +171,31 @@ class MartStore:
         mine = F.when(F.col("process_name") == process_name, F.col("entry"))
         row = self._control_log().agg(
             F.coalesce(F.max("run_id"), F.lit(0)).alias("run_id"), F.coalesce(F.max("entry"), F.lit(0)).alias("entry"),
-            F.max_by(F.col("last_run").cast("timestamp_ntz"), mine).alias("last_run")).first()
-        return ControlState(run_id=row["run_id"], last_run=row["last_run"], entry=row["entry"])
+            F.max_by(F.col("last_run").cast("timestamp_ntz"), mine).alias("last_run"),
+            F.max_by("largest_keys", F.when(F.col("last_status") == "OK", F.col("entry"))).alias("largest_keys")).first()
+        return ControlState(run_id=row["run_id"], last_run=row["last_run"], entry=row["entry"], largest_keys=row["largest_keys"])
+
+    def largest_key(self, table: str, state: ControlState) -> int:
+        """The largest ``sale_sk`` of a fact table: from the control row and the streamed rows, or else from all rows."""
+        known = (state.largest_keys or {}).get(table)
+        if known is not None and not self.exists(self.streamed_path(table)):
+            return known
+        rows = self.read_facts(table, 0 if known is not None else state.run_id)
+        return max(known or 0, rows.agg(F.max("sale_sk")).first()[0] or 0)
 
     def record(self, process_name: str, last_run: datetime | None, rows_extracted: int, rows_loaded: int,
-               status: str, message: str, run_id: int, entry: int | None = None) -> DataFrame:
+               status: str, message: str, run_id: int, entry: int | None = None,
+               largest_keys: dict | None = None) -> DataFrame:
         """Append the process's new control row (the upsert of the audit row) and return it.
 
         ``entry`` numbers the write; by default it follows the last one in the log.
+        ``largest_keys`` saves the next run from looking for them in the facts.
         """
         if entry is None:
             entry = (self._control_log().agg(F.max("entry")).first()[0] or 0) + 1
         instant = last_run.replace(tzinfo=timezone.utc) if last_run is not None and last_run.tzinfo is None \
             else last_run
-        row = [(process_name, instant, int(rows_extracted), int(rows_loaded), status, message, int(run_id), entry)]
+        row = [(process_name, instant, int(rows_extracted), int(rows_loaded), status, message, int(run_id), entry, largest_keys)]
         self.spark.createDataFrame(row, _CONTROL_LOG).coalesce(1).write.mode("error") \
             .parquet(f"{self.root}/control_loads/entry={entry}")
         return self.control_table().filter(F.col("process_name") == process_name)

@@ -52,3 +52,16 @@ def test_lookup_broadcast_needs_a_measured_small_size(spark, sf001, monkeypatch)
     assert "broadcast" not in plain._jdf.queryExecution().logical().toString().lower()
     with pytest.raises(ValueError):
         src.lookup("order_details")
+
+
+def test_a_load_reads_the_order_tables_once(spark, sf001, tmp_path, monkeypatch):
+    from martforge.plans.sales_mart import run_sales_mart
+    from martforge.plans.store import MartStore
+
+    plans, write = {}, MartStore.write
+    monkeypatch.setattr(MartStore, "write", lambda self, df, path: plans.update({path: plan_text(df)}) or write(self, df, path))
+    run_sales_mart(spark, Sources.from_dir(spark, sf001), str(tmp_path / "mart"))
+    reads = lambda table: sum(plan.count(f"{table}.parquet") for plan in plans.values())
+    assert len(plans) > 12 and reads("order_details") == 1
+    # The lines are staged beside the headers, so they look up the order ids themselves.
+    assert reads("order_headers") == 2
