@@ -105,6 +105,36 @@ def new_fact_rows(existing: DataFrame, candidates: DataFrame, run_ts: datetime,
     ``start_after`` is that maximum where the caller knows it, ``at_most`` a bound of the candidates' number.
     """
     fresh = candidates.join(loaded_keys_of(existing, candidates, batch_orders), FACT_KEY, "left_anti")
-    numbered = assign_surrogate_keys(fresh, FACT_KEY, "sale_sk",
-                                     start_after=existing if start_after is None else start_after, at_most=at_most)
+    return numbered_facts(fresh, run_ts, columns, existing if start_after is None else start_after, at_most)
+
+
+def numbered_facts(rows: DataFrame, run_ts: datetime, columns: list[str], start_after: int | DataFrame,
+                   at_most: int | None = None) -> DataFrame:
+    """Fact rows to append, with their ``sale_sk`` and load time."""
+    numbered = assign_surrogate_keys(rows, FACT_KEY, "sale_sk", start_after=start_after, at_most=at_most)
     return numbered.withColumn("load_ts", F.lit(run_ts).cast("timestamp")).select(*columns)
+
+
+def with_natural_keys(rows: DataFrame, channel: str, dim_product: DataFrame, dim_party: DataFrame) -> DataFrame:
+    """Fact rows with ``buyer_pk`` and ``product_pk``, the natural keys behind their surrogate keys."""
+    party_sk = CHANNELS[channel][1]
+    buyers = dim_party.select(party_sk, F.col(party_sk.replace("_sk", "_pk")).alias("buyer_pk"))
+    return rows.join(buyers, party_sk, "left").join(dim_product.select("product_sk", "product_pk"), "product_sk", "left")
+
+
+def replaced_facts(loaded: DataFrame, candidates: DataFrame, channel: str, dim_product: DataFrame,
+                   dim_party: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What changes when ``candidates`` replace the ``loaded`` rows of the same orders: (retracted, added).
+
+    Rows that agree in everything but their load stay as they are. A customer's
+    newer version is no difference, so buyers are compared by natural key.
+    """
+    values = [c for c in candidates.columns if c not in (CHANNELS[channel][1], "product_sk")] + ["buyer_pk", "product_pk"]
+    old, new = (with_natural_keys(rows, channel, dim_product, dim_party) for rows in (loaded, candidates))
+
+    def without(rows: DataFrame, others: DataFrame) -> DataFrame:
+        others = others.select(*[F.col(c).alias(f"_{c}") for c in values])
+        same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in values]
+        return rows.join(others, same, "left_anti")
+
+    return without(old, new).select("sale_sk"), without(new, old).select(*candidates.columns)

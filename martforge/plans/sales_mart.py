@@ -29,7 +29,7 @@ from martforge.operators.dimensions import (
     customer_incoming, populate_dim_date, product_updates, reseller_updates, salesperson_updates,
     scd2_merge, upsert_type1,
 )
-from martforge.operators.facts import channel_predicate, fact_rows, new_fact_rows
+from martforge.operators.facts import channel_predicate, fact_rows, new_fact_rows, numbered_facts, replaced_facts
 from martforge.plans.concurrent import run_concurrently
 from martforge.plans.store import FACT_TABLES, ControlState, MartStore
 from martforge.sources.tables import Sources
@@ -80,7 +80,8 @@ def member_extract(sources: Sources, name: str, cutoff: datetime, staged: DataFr
 def run_sales_mart(spark: SparkSession, sources: Sources, mart_dir: str, cutoff: datetime | None = None,
                    run_ts: datetime | None = None, process_name: str = PROCESS_NAME,
                    null_store_key: int | None = None,
-                   known_state: ControlState | None = None) -> RunReport:
+                   known_state: ControlState | None = None, replaced_orders: DataFrame | None = None,
+                   last_delivery: datetime | None = None) -> RunReport:
     """Run one load of the mart at ``mart_dir``.
 
     ``cutoff`` overrides the bookmark; without one the run continues from the
@@ -90,7 +91,10 @@ def run_sales_mart(spark: SparkSession, sources: Sources, mart_dir: str, cutoff:
     key instead of leaving them out of the reseller fact. ``known_state`` is
     the process's control state when the caller already holds it (the
     previous run's ``state_after`` in a backfill), saving a read of the
-    control log.
+    control log. ``replaced_orders`` (``sale_pk``) names orders whose loaded
+    lines are replaced by what the source holds now, instead of skipping lines
+    that are loaded. ``last_delivery`` is kept in the control row for loads
+    that follow deliveries.
     """
     prepare_session(spark)
     run_ts = run_ts or datetime.now(timezone.utc)
@@ -164,12 +168,19 @@ def run_sales_mart(spark: SparkSession, sources: Sources, mart_dir: str, cutoff:
         def append(table: str, channel: str, party: str) -> int:
             candidates = fact_rows(staged["headers"], staged["items"], channel, current["dim_product"],
                                    current[party], null_store_key)
-            existing = store.read_facts(table, prev)
+            existing, columns = store.read_facts(table, prev), schemas.MART_TABLES[table].fieldNames()
+            retracted = None
+            if replaced_orders is not None:
+                loaded = existing.join(replaced_orders, "sale_pk", "left_semi")
+                retracted, added = replaced_facts(loaded, candidates, channel, current["dim_product"], current[party])
+            store.retract(retracted, table, run_id)
+            if replaced_orders is not None:
+                return store.write_table(numbered_facts(added, run_ts, columns, largest[table], report.extracted["items"]), table, run_id)
             routed = staged["headers"]
             if not (channel == "reseller" and null_store_key is not None):
                 routed = routed.filter(channel_predicate(channel))
             orders = routed.select(F.col("order_id").alias("sale_pk"))
-            fresh = new_fact_rows(existing, candidates, run_ts, schemas.MART_TABLES[table].fieldNames(), orders,
+            fresh = new_fact_rows(existing, candidates, run_ts, columns, orders,
                                   start_after=largest[table], at_most=report.extracted["items"])
             return store.write_table(fresh, table, run_id)
 
@@ -205,11 +216,12 @@ def run_sales_mart(spark: SparkSession, sources: Sources, mart_dir: str, cutoff:
         largest = {table: n + report.appended[table] for table, n in largest.items()}
         report.control = store.record(process_name, bookmark, sum(report.extracted.values()), rows_loaded,
                                       "OK", f"Loaded {rows_loaded} rows", run_id, entry=state.entry + 1,
-                                      largest_keys=largest)
-        report.state_after = ControlState(run_id=run_id, last_run=bookmark, entry=state.entry + 1, largest_keys=largest)
+                                      largest_keys=largest, last_delivery=last_delivery or state.last_delivery)
+        report.state_after = ControlState(run_id, bookmark, state.entry + 1, largest, last_delivery or state.last_delivery)
         return report
     except Exception as error:
-        store.record(process_name, state.last_run, 0, 0, "ERROR", str(error), state.run_id)
+        store.record(process_name, state.last_run, 0, 0, "ERROR", str(error), state.run_id,
+                     last_delivery=state.last_delivery)
         raise
 
 

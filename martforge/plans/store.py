@@ -5,6 +5,7 @@ Layout under the mart root::
     <table>/run=<n>/          dimensions: the whole table as of run n
                               facts: the rows run n appended
     <fact>/streamed/stream=<s>/batch=<b>/  the rows a stream's batch appended
+    <fact>/retracted/run=<n>/ the keys of earlier rows that run n withdrew
     staging/<extract>/run=<n>/  the run's extracts, typed
     control_loads/entry=<k>/  one audit row per write, never rewritten
 
@@ -22,7 +23,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, MapType, StringType, StructField, StructType, TimestampNTZType
 
 from martforge import schemas
 
@@ -30,20 +31,23 @@ FACT_TABLES = ("fact_internet_sales", "fact_reseller_sales")
 DIMENSION_TABLES = ("dim_date", "dim_customer", "dim_product", "dim_reseller", "dim_salesperson")
 
 _CONTROL_LOG = StructType(schemas.CONTROL_LOADS.fields + [
-    StructField("entry", LongType(), True), StructField("largest_keys", MapType(StringType(), LongType()), True)])
+    StructField("entry", LongType(), True), StructField("largest_keys", MapType(StringType(), LongType()), True),
+    StructField("last_delivery", TimestampNTZType(), True)])
 
 
 @dataclass(frozen=True)
 class ControlState:
     """What a process starts from: the mart's last successful run and the process's own bookmark (wall-clock).
 
-    ``largest_keys`` holds the largest ``sale_sk`` that loads gave out in each fact table, if the log knows it.
+    ``largest_keys`` holds the largest ``sale_sk`` that loads gave out in each fact table, if the log knows it;
+    ``last_delivery`` is the bookmark of a process that follows deliveries instead of order dates.
     """
 
     run_id: int = 0
     last_run: datetime | None = None
     entry: int = 0
     largest_keys: dict | None = None
+    last_delivery: datetime | None = None
 
 
 class MartStore:
@@ -63,6 +67,9 @@ class MartStore:
     def streamed_path(self, table: str) -> str:
         return f"{self.root}/{table}/streamed"
 
+    def retracted_path(self, table: str) -> str:
+        return f"{self.root}/{table}/retracted"
+
     def violations_path(self, check: str, run_id: int) -> str:
         return f"{self.root}/violations/{check}/run={run_id}"
 
@@ -76,22 +83,36 @@ class MartStore:
             return self.empty(table)
         return self.spark.read.schema(schemas.MART_TABLES[table]).parquet(self.path(table, run_id))
 
-    def read_facts(self, table: str, up_to_run: int, but_batch: tuple[str, int] | None = None) -> DataFrame:
-        """All rows a fact table gained in runs 1..``up_to_run`` and from streams.
+    def read_facts(self, table: str, up_to_run: int, but_batch: tuple[str, int] | None = None, with_run: bool = False) -> DataFrame:
+        """All rows a fact table gained in runs 1..``up_to_run`` and from streams, without those withdrawn since.
 
         Streamed rows are there as soon as their batch is. ``but_batch`` names a
-        stream and one of its batches to leave out.
+        stream and one of its batches to leave out. ``with_run`` adds
+        ``load_run``, the run that added the row (null for streamed ones).
         """
         schema = schemas.MART_TABLES[table]
         paths = [self.path(table, r) for r in range(1, up_to_run + 1)]
         rows = self.spark.read.schema(schema).parquet(*paths) if paths else self.empty(table)
-        if not self.exists(self.streamed_path(table)):
-            return rows
+        if with_run:
+            run = F.regexp_extract("_metadata.file_path", "/run=([0-9]+)/", 1) if paths else F.lit(None)
+            rows = rows.select("*", run.cast("int").alias("load_run"))
+        if self.exists(self.streamed_path(table)):
+            rows = rows.unionByName(self._streamed(table, but_batch), allowMissingColumns=True)
+        if self.exists(self.retracted_path(table)):
+            rows = rows.join(self._retracted(table).filter(F.col("run") <= up_to_run), "sale_sk", "left_anti")
+        return rows
+
+    def _retracted(self, table: str) -> DataFrame:
+        schema = StructType([StructField("sale_sk", LongType()), StructField("run", IntegerType())])
+        return self.spark.read.schema(schema).parquet(self.retracted_path(table))
+
+    def _streamed(self, table: str, but_batch: tuple[str, int] | None = None) -> DataFrame:
+        schema = schemas.MART_TABLES[table]
         streamed = self.spark.read.schema(StructType([*schema.fields, StructField("stream", StringType()), StructField("batch", LongType())])) \
             .parquet(self.streamed_path(table))
         if but_batch:
             streamed = streamed.filter((F.col("stream") != but_batch[0]) | (F.col("batch") != but_batch[1]))
-        return rows.unionByName(streamed.drop("stream", "batch"))
+        return streamed.drop("stream", "batch")
 
     def read_facts_of_run(self, table: str, run_id: int) -> DataFrame:
         """The rows a fact table gained in run ``run_id`` alone."""
@@ -121,6 +142,12 @@ class MartStore:
     def write_table(self, df: DataFrame, table: str, run_id: int) -> int:
         return self.write(df.select(*schemas.MART_TABLES[table].fieldNames()), self.path(table, run_id))
 
+    def retract(self, rows: DataFrame | None, table: str, run_id: int) -> None:
+        """Withdraw earlier fact rows (``sale_sk``) from run ``run_id`` on; None clears what a failed attempt left."""
+        path = f"{self.retracted_path(table)}/run={run_id}"
+        if rows is not None or self.exists(path):
+            self.write(self.spark.createDataFrame([], "sale_sk long") if rows is None else rows, path)
+
     def create_tables(self) -> list[str]:
         """Create every mart table, empty and typed, if it does not exist yet (as run 0).
 
@@ -172,20 +199,24 @@ class MartStore:
         row = self._control_log().agg(
             F.coalesce(F.max("run_id"), F.lit(0)).alias("run_id"), F.coalesce(F.max("entry"), F.lit(0)).alias("entry"),
             F.max_by(F.col("last_run").cast("timestamp_ntz"), mine).alias("last_run"),
-            F.max_by("largest_keys", F.when(F.col("last_status") == "OK", F.col("entry"))).alias("largest_keys")).first()
-        return ControlState(run_id=row["run_id"], last_run=row["last_run"], entry=row["entry"], largest_keys=row["largest_keys"])
-
-    def largest_key(self, table: str, state: ControlState) -> int:
-        """The largest ``sale_sk`` of a fact table: from the control row and the streamed rows, or else from all rows."""
-        known = (state.largest_keys or {}).get(table)
-        if known is not None and not self.exists(self.streamed_path(table)):
-            return known
-        rows = self.read_facts(table, 0 if known is not None else state.run_id)
-        return max(known or 0, rows.agg(F.max("sale_sk")).first()[0] or 0)
+            F.max_by("last_delivery", mine).alias("last_delivery"),
+            F.max_by("largest_keys", F.when(F.col("largest_keys").isNotNull(), F.col("entry"))).alias("largest_keys")).first()
+        return ControlState(**row.asDict())
+
+    def largest_key(self, table: str, state: ControlState, but_batch: tuple[str, int] | None = None) -> int:
+        """The largest ``sale_sk`` a fact table ever had: from the control row and the streamed rows, or else from all rows."""
+        known, rows = (state.largest_keys or {}).get(table), []
+        if known is None:
+            rows.append(self.read_facts(table, state.run_id, but_batch))
+            if self.exists(self.retracted_path(table)):
+                rows.append(self._retracted(table))
+        elif self.exists(self.streamed_path(table)):
+            rows.append(self._streamed(table, but_batch))
+        return max([known or 0, *(df.agg(F.max("sale_sk")).first()[0] or 0 for df in rows)])
 
     def record(self, process_name: str, last_run: datetime | None, rows_extracted: int, rows_loaded: int,
                status: str, message: str, run_id: int, entry: int | None = None,
-               largest_keys: dict | None = None) -> DataFrame:
+               largest_keys: dict | None = None, last_delivery: datetime | None = None) -> DataFrame:
         """Append the process's new control row (the upsert of the audit row) and return it.
 
         ``entry`` numbers the write; by default it follows the last one in the log.
@@ -195,7 +226,8 @@ class MartStore:
             entry = (self._control_log().agg(F.max("entry")).first()[0] or 0) + 1
         instant = last_run.replace(tzinfo=timezone.utc) if last_run is not None and last_run.tzinfo is None \
             else last_run
-        row = [(process_name, instant, int(rows_extracted), int(rows_loaded), status, message, int(run_id), entry, largest_keys)]
+        row = [(process_name, instant, int(rows_extracted), int(rows_loaded), status, message, int(run_id), entry, largest_keys,
+                last_delivery)]
         self.spark.createDataFrame(row, _CONTROL_LOG).coalesce(1).write.mode("error") \
             .parquet(f"{self.root}/control_loads/entry={entry}")
         return self.control_table().filter(F.col("process_name") == process_name)

@@ -105,6 +105,12 @@ class Sources:
         """The same source seen with an order-date upper bound (or none)."""
         return replace(self, until=until)
 
+    def delivered_before(self, time: datetime) -> "Sources":
+        """The same source with only the orders and lines that had arrived before ``time``."""
+        arrived = F.col("modified_date") < wall_clock(time)
+        return self.with_table("order_headers", self.tables["order_headers"].filter(arrived)) \
+            .with_table("order_details", self.tables["order_details"].filter(arrived))
+
     def with_table(self, name: str, df: DataFrame) -> "Sources":
         tables = dict(self.tables)
         tables[name] = df
