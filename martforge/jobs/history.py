@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martforge.config import new_work_dir
 from martforge.jobs.common import first_load_tables, sources
+from martforge.jobs.dimensions import dim_customer_first_load
 from martforge.operators import extracts as X
 from martforge.operators import history as H
+from martforge.plans.customer_history import CustomerHistory
 from martforge.sources.tables import read_table
 
 
@@ -32,6 +35,17 @@ def customer_fact_asof(spark: SparkSession, source_dir: str) -> DataFrame:
     return H.customers_at_order_date(mart["fact_internet_sales"], X.extract_order_headers(src), mart["dim_customer"], versions)
 
 
+def customer_history_late_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer dimension after changes that arrived in two loads, each spread over all times."""
+    src = sources(spark, source_dir)
+    history = CustomerHistory(spark, new_work_dir(spark, "customer-history"))
+    history.start(dim_customer_first_load(spark, source_dir))
+    changes = read_table(spark, source_dir, "customer_changes")
+    for remainder in (0, 1):
+        history.load(src, changes.filter(F.abs(F.col("change_id") % 2) == remainder))
+    return history.versions()
+
+
 def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many customers of each first-order month come back later, and what they spend."""
     mart = first_load_tables(spark, source_dir)

@@ -98,22 +98,28 @@ def extract_customers(sources: Sources, cutoff: datetime = DEFAULT_CUTOFF, custo
 
     ``customers`` holds their ``customer_id`` where the caller has staged them.
     Several rows per customer when the person has several emails or addresses.
-    Text is returned as stored.
+    Text is returned as stored. E-mails are the array ``email_addresses`` of
+    ``persons``, or the rows (``business_entity_id``, ``email_address``) of a
+    source table of that name, as relational sources have it.
     """
     accounts = sources.table("customer_accounts").select("customer_id", "person_id") \
         .join(customers or ordering_customer_ids(sources, cutoff), "customer_id", "left_semi")
     persons = sources.table("persons").select(
         F.col("business_entity_id").alias("person_id"),
         F.col("business_entity_id").alias("person_key"),
-        "first_name", "last_name", "email_addresses")
+        "first_name", "last_name", *([] if "email_addresses" in sources.tables else ["email_addresses"]))
     addresses = sources.table("addresses").select(
         F.col("business_entity_id").alias("person_key"), "city", "state_province_id")
     provinces = sources.lookup("state_provinces").select(
         "state_province_id", F.col("name").alias("state"), F.col("country_name").alias("country"))
+    named = accounts.join(persons, "person_id", "left")
+    if "email_addresses" in sources.tables:
+        emails = sources.table("email_addresses").select(F.col("business_entity_id").alias("person_key"), F.col("email_address").alias("email"))
+        named = named.join(emails, "person_key", "left")
+    else:
+        named = named.withColumn("email", F.explode_outer("email_addresses"))
     flat = (
-        accounts.join(persons, "person_id", "left")
-        .select("customer_id", "person_key", "first_name", "last_name",
-                F.explode_outer("email_addresses").alias("email"))
+        named.select("customer_id", "person_key", "first_name", "last_name", "email")
         .join(addresses, "person_key", "left")
         .join(provinces, "state_province_id", "left")
     )

@@ -59,15 +59,20 @@ def sales_at_list_price(headers: DataFrame, lines: DataFrame, versions: DataFram
         .withColumn("price_ratio", F.when(F.col("list_value") != 0, F.col("charged").cast("double") / F.col("list_value").cast("double")))
 
 
+def changed_customers(sources: Sources, changes: DataFrame) -> DataFrame:
+    """Customer changes in the attributes of the dimension, with ``valid_from`` and ``change_id``."""
+    places = sources.lookup("state_provinces").select("state_province_id", F.col("name").alias("state"), F.col("country_name").alias("country"))
+    return changes.join(places, "state_province_id", "left").select(
+        F.col("customer_id").alias("customer_pk"), full_name("first_name", "last_name").alias("customer_name"),
+        blank_to_null("email").alias("email"), blank_to_null("city").alias("city"), "state", "country",
+        F.col("modified_date").alias("valid_from"), "change_id")
+
+
 def customer_versions(sources: Sources, dim_customer: DataFrame, changes: DataFrame) -> DataFrame:
     """Each customer's attributes over time: the dimension's row first, then one version for each change."""
-    places = sources.lookup("state_provinces").select("state_province_id", F.col("name").alias("state"), F.col("country_name").alias("country"))
     columns = ["customer_pk", "customer_name", "email", "city", "state", "country", "valid_from"]
     first = dim_customer.withColumn("valid_from", F.lit(None).cast("timestamp_ntz")).select(*columns)
-    later = latest_per_instant(changes, "customer_id").join(places, "state_province_id", "left").select(
-        F.col("customer_id").alias("customer_pk"), full_name("first_name", "last_name").alias("customer_name"),
-        blank_to_null("email").alias("email"), blank_to_null("city").alias("city"), "state", "country",
-        F.col("modified_date").alias("valid_from"))
+    later = changed_customers(sources, latest_per_instant(changes, "customer_id")).select(*columns)
     known = first.unionByName(later.join(dim_customer.select("customer_pk"), "customer_pk", "left_semi"))
     by_time = Window.partitionBy("customer_pk").orderBy(F.col("valid_from").asc_nulls_first())
     return known.withColumn("_until", F.lead("valid_from").over(by_time))
