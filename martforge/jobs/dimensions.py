@@ -66,5 +66,5 @@ def lookup_surrogate_key(spark: SparkSession, source_dir: str, cutoff: datetime
     empty = spark.createDataFrame([], schemas.DIM_PRODUCT)
     dim = _load(spark, upsert_type1(empty, products, "product_pk", "product_sk"), "dim_product", "dim-product")
     lines = X.extract_order_items(src, cutoff)
-    return add_surrogate_key(lines, dim, "product_id", "product_pk", "product_sk") \
+    return add_surrogate_key(lines, dim, "product_id", "product_pk", "product_sk", frequent=True) \
         .select("order_detail_id", "product_id", "product_sk")

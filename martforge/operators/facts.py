@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from martforge.functions.normalize import date_key
 from martforge.operators.keys import assign_surrogate_keys
+from martforge.operators.skew import lookup_join
 
 FACT_KEY = ["sale_pk", "order_detail_id"]
 
@@ -37,17 +38,22 @@ CHANNELS = {"internet": ("customer_id", "customer_sk"), "reseller": ("store_id",
 
 
 def lookup_surrogate_key(df: DataFrame, dim: DataFrame, natural: str, dim_natural: str, dim_surrogate: str,
-                         out: str | None = None, current_only: bool = False) -> DataFrame:
+                         out: str | None = None, current_only: bool = False,
+                         frequent: bool = False) -> DataFrame:
     """Add the dimension's surrogate key for ``natural``; a miss keeps the row with a null key.
 
     For a Type 2 dimension pass ``current_only`` so that only the current
     version can match and a row never gains two keys. The dimension side is
     small next to the facts; Spark broadcasts it when its measured size allows
     and otherwise shuffles, splitting a hot key's partition (adaptive skew join).
+    That fails where a side comes out of an aggregation on the key; with
+    ``frequent`` the keys are counted first and frequent ones never gathered.
     """
     if current_only:
         dim = dim.filter(F.col("is_current"))
     right = dim.select(F.col(dim_natural).alias("_lookup_key"), F.col(dim_surrogate).alias(out or dim_surrogate))
+    if frequent:
+        return lookup_join(df.withColumn("_lookup_key", F.col(natural)), right, "_lookup_key").drop("_lookup_key")
     return df.join(right, df[natural] == right["_lookup_key"], "left").drop("_lookup_key")
 
 
