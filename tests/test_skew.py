@@ -6,7 +6,7 @@ from statistics import median
 
 from pyspark.sql import functions as F
 
-from martforge.operators.skew import hot_keys, lookup_join
+from martforge.operators.skew import hot_keys, lookup_join, splittable
 
 
 def test_a_key_on_half_of_the_rows_is_not_gathered(spark):
@@ -30,3 +30,28 @@ def test_a_key_on_half_of_the_rows_is_not_gathered(spark):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def test_a_join_with_an_aggregate_splits_a_frequent_key(spark):
+    df = spark.range(0, 400_000, numPartitions=8).select(F.when(F.col("id") % 2 == 0, 7).otherwise(F.col("id") % 5000).alias("k"), "id")
+    totals = spark.range(0, 20_000).groupBy((F.col("id") % 5000).alias("k")).agg(F.sum("id").alias("total"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.enabled": "true", "spark.sql.shuffle.partitions": "16",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100KB",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100KB"}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        plans, rows = {}, {}
+        for name, side in (("plain", totals), ("split", splittable(totals, "total"))):
+            joined = df.join(side, "k")
+            rows[name] = sorted(joined.agg(F.count(F.lit(1)), F.sum("total")).collect())
+            joined.collect()
+            plans[name] = joined._jdf.queryExecution().executedPlan().toString()
+        assert "skew=true" in plans["split"] and "skew=true" not in plans["plain"]
+        assert rows["plain"] == rows["split"]
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
