@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martforge.config import checkpoint_dir
+from martforge.operators.skew import splittable
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -14,7 +15,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Alternates two steps until nothing changes: each node's larger neighbours,
     then its smaller ones, are linked to its smallest neighbour. Every step is
     an aggregation and a join on node ids, and never holds more edges than the
-    graph began with. Self-loops are allowed and keep a node in the result.
+    graph began with. A node with very many neighbours is spread over tasks. Self-loops are allowed and keep a node in the result.
     """
     checkpoint_dir(edges.sparkSession)
     nodes = edges.select(F.col("a").alias("id")).union(edges.select(F.col("b").alias("id"))).distinct()
@@ -24,7 +25,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while seen[0]:
         both = state.union(state.select(F.col("b").alias("a"), F.col("a").alias("b")))
         smallest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
-        larger = both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        larger = both.where("b > a").join(splittable(smallest, "a"), "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         smallest = larger.groupBy("a").agg(F.min("b").alias("m"))
         state = (
             larger.join(smallest, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))

@@ -29,11 +29,11 @@ def lookup_join(df: DataFrame, lookup: DataFrame, key: str, share: float = HOT_S
     return df.filter(hot).join(F.broadcast(few), key, "left").unionByName(df.filter(~hot).join(lookup, key, "left"))
 
 
-def splittable(lookup: DataFrame, *by: str) -> DataFrame:
-    """``lookup``, aggregated on a key it will be joined on, so that a join can still split the rows of a frequent key.
+def splittable(lookup: DataFrame, *key: str) -> DataFrame:
+    """``lookup``, aggregated on the ``key`` it will be joined on, so that the join can still split the rows of a frequent key.
 
     Adaptive execution splits large partitions of a join only if both sides are
-    shuffled for it, which an aggregate on the same key saves. Shuffling
-    ``lookup`` by other columns first, ``by``, brings that shuffle back.
+    shuffled for it, which an aggregate on the same key saves. Spreading
+    ``lookup`` in another way first brings that shuffle back.
     """
-    return lookup.repartition(*by)
+    return lookup.repartition(F.xxhash64(*key))

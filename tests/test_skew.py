@@ -45,7 +45,7 @@ def test_a_join_with_an_aggregate_splits_a_frequent_key(spark):
         for name, value in settings.items():
             spark.conf.set(name, value)
         plans, rows = {}, {}
-        for name, side in (("plain", totals), ("split", splittable(totals, "total"))):
+        for name, side in (("plain", totals), ("split", splittable(totals, "k"))):
             joined = df.join(side, "k")
             rows[name] = sorted(joined.agg(F.count(F.lit(1)), F.sum("total")).collect())
             joined.collect()
