@@ -24,13 +24,16 @@ from pyspark.sql.types import LongType, StructType
 from martforge.llm.tables import pinned, read_table, with_rest, without_rest
 from martforge.llm.wordhash import LETTERS_AND_DIGITS, ngram_hashes, word_hashes
 from martforge.operators.components import connected_components
+from martforge.operators.skew import splittable
 
 NGRAM = 5
 SIMILARITY = 0.8
 RECALL = 0.995
 MOST_HASHES = 128
-# n-grams in one block of a candidate cluster; bounds the memory of a comparison.
+# n-grams and texts in one block of a candidate cluster. Both bound the memory of a comparison, which
+# holds the n-grams of two blocks and a number for each pair of their texts.
 BLOCK_NGRAMS = 150_000
+BLOCK_TEXTS = 1500
 
 
 def choose_bands(similarity: float = SIMILARITY, recall: float = RECALL, most_hashes: int = MOST_HASHES) -> tuple[int, int]:
@@ -67,7 +70,7 @@ def band_hashes(ngrams: np.ndarray, bands: int, rows: int) -> np.ndarray:
 
 
 def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, ngram: int = NGRAM,
-                    recall: float = RECALL, block_ngrams: int = BLOCK_NGRAMS) -> DataFrame:
+                    recall: float = RECALL, block_ngrams: int = BLOCK_NGRAMS, block_texts: int = BLOCK_TEXTS) -> DataFrame:
     """Per document: doc_id, class_id and n_links.
 
     Two documents are linked if the Jaccard similarity of their sets of
@@ -79,7 +82,7 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, ngram:
     """
     signed = _signed(documents, similarity, ngram, recall)
     classed, links = _classed_texts(documents.where("doc_id is not null"), signed.where("doc_id is not null"),
-                                    similarity, ngram, block_ngrams)
+                                    similarity, ngram, block_ngrams, block_texts)
     first = classed.groupBy("component").agg(F.min("doc_id").alias("class_id"))
     of_text = (
         classed.join(first, "component").join(links, "id", "left")
@@ -102,14 +105,14 @@ def _signed(documents: DataFrame, similarity: float, ngram: int, recall: float)
 
 
 def _classed_texts(documents: DataFrame, signed: DataFrame, similarity: float, ngram: int,
-                   block_ngrams: int) -> tuple[DataFrame, DataFrame]:
+                   block_ngrams: int, block_texts: int) -> tuple[DataFrame, DataFrame]:
     """(id, smallest doc_id, copies and component of each distinct word sequence; id and links of those compared)."""
     # One row for each distinct word sequence, known by the hash of its words.
     texts = pinned(
         signed.where("size > 0").groupBy(F.col("words").alias("id"))
         .agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"), F.first("size").alias("size"),
              F.first("bands").alias("bands")))
-    compared = _compare(documents, texts, _candidate_clusters(texts), similarity, ngram, block_ngrams)
+    compared = _compare(documents, texts, _candidate_clusters(texts), similarity, ngram, block_ngrams, block_texts)
     classes = connected_components(compared.select(F.col("id").alias("a"), F.col("root").alias("b")))
     classed = texts.select("id", "doc_id", "copies").join(classes, "id", "left") \
         .withColumn("component", F.coalesce("component", "id"))
@@ -136,18 +139,19 @@ def _candidate_clusters(texts: DataFrame) -> DataFrame:
     members = texts.select("id", F.posexplode("bands").alias("band", "hash"))
     shared = members.groupBy("band", "hash").agg(F.min("id").alias("first"), F.max("id").alias("last")) \
         .where("first <> last").drop("last")
-    edges = members.join(shared, ["band", "hash"]).select(F.col("id").alias("a"), F.col("first").alias("b")).distinct()
+    edges = members.join(splittable(shared, "band", "hash"), ["band", "hash"]).select(F.col("id").alias("a"), F.col("first").alias("b")).distinct()
     return connected_components(edges).select("id", F.col("component").alias("cluster"))
 
 
 def _compare(documents: DataFrame, texts: DataFrame, clusters: DataFrame, similarity: float, ngram: int,
-             block_ngrams: int) -> DataFrame:
+             block_ngrams: int, block_texts: int) -> DataFrame:
     """id, links (documents linked to it) and root (a text it is connected to, or itself) from each unit of work."""
     members = clusters.join(texts.select("id", "doc_id", "copies", "size"), "id")
-    blocks = members.groupBy("cluster").agg(F.ceil(F.sum("size") / block_ngrams).cast("int").alias("blocks"))
+    blocks = members.groupBy("cluster").agg(
+        F.ceil(F.greatest(F.sum("size") / block_ngrams, F.count(F.lit(1)) / block_texts)).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     placed = (
-        members.join(blocks, "cluster").withColumn("block", block)
+        members.join(splittable(blocks, "cluster"), "cluster").withColumn("block", block)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("id", "copies", "cluster", "block",
                 F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
@@ -250,7 +254,7 @@ def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def first_of_each_class(documents: DataFrame, similarity: float = SIMILARITY, ngram: int = NGRAM,
-                        recall: float = RECALL, block_ngrams: int = BLOCK_NGRAMS) -> DataFrame:
+                        recall: float = RECALL, block_ngrams: int = BLOCK_NGRAMS, block_texts: int = BLOCK_TEXTS) -> DataFrame:
     """The documents without near duplicates: of each class one row with the smallest doc_id stays.
 
     Rows are told apart by doc_id and words together, so a doc_id may come with
@@ -258,7 +262,7 @@ def first_of_each_class(documents: DataFrame, similarity: float = SIMILARITY, ng
     Rows without words all stay.
     """
     signed = _signed(documents, similarity, ngram, recall)
-    classed, _ = _classed_texts(documents, signed, similarity, ngram, block_ngrams)
+    classed, _ = _classed_texts(documents, signed, similarity, ngram, block_ngrams, block_texts)
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "id")
     firsts = pinned(classed.groupBy("component").agg(F.min(order).alias("first"))
                     .select(F.col("first.id").alias("words"), F.col("first.doc_id").alias("first_id")))

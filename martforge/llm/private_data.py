@@ -116,14 +116,14 @@ def trusted_patterns(found: DataFrame, rounds: int = ROUNDS, trusted: float = TR
     pairs = found.groupBy("pattern", "value").agg(F.max("seed").alias("seed"))
     least = math.ceil(trusted / (1 - trusted))
     common = pairs.groupBy("pattern").agg(F.count(F.lit(1)).alias("values")).where(F.col("values") >= least)
-    pairs = pinned(pairs.join(splittable(common, "values"), "pattern", "left_semi"))
+    pairs = pinned(pairs.join(splittable(common, "pattern"), "pattern", "left_semi"))
     values = pairs.select("pattern", "value", "seed", F.col("seed").alias("score"))
     for step in range(rounds):
         scores = values.groupBy("pattern").agg((F.sum("score") / (F.count(F.lit(1)) + 1)).alias("trust"))
         if step < rounds - 1:
-            best = pairs.join(splittable(scores, "trust"), "pattern") \
+            best = pairs.join(splittable(scores, "pattern"), "pattern") \
                 .groupBy("value").agg(F.greatest(F.max("seed"), F.max("trust")).alias("score"))
-            values = pairs.join(splittable(best, "score"), "value")
+            values = pairs.join(splittable(best, "value"), "value")
     return scores.where(F.col("trust") >= trusted)
 
 
@@ -158,7 +158,7 @@ def find_private_data(documents: DataFrame) -> DataFrame:
     around = scanned.select("doc_id", "text_hash", F.explode("candidates").alias("span")) \
         .select("doc_id", "text_hash", "span.*").withColumn("pattern", F.explode("patterns"))
     trusted = trusted_patterns(around.select("pattern", "value", F.col("known").cast("double").alias("seed")))
-    inside = around.where(~F.col("known")).join(splittable(trusted, "trust"), "pattern", "left_semi") \
+    inside = around.where(~F.col("known")).join(splittable(trusted, "pattern"), "pattern", "left_semi") \
         .groupBy(F.col("doc_id").alias("doc"), F.col("text_hash").alias("hash")) \
         .agg(F.collect_set(F.struct("start", "end")).alias("inside"))
 

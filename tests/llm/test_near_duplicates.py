@@ -46,11 +46,11 @@ def sample_texts():
     return list(enumerate(rows, start=10))
 
 
-@pytest.mark.parametrize("block_ngrams", [150_000, 300])
-def test_classes_and_links_equal_all_pairs(spark, block_ngrams):
+@pytest.mark.parametrize("block_ngrams, block_texts", [(150_000, 1500), (300, 1500), (150_000, 3)])
+def test_classes_and_links_equal_all_pairs(spark, block_ngrams, block_texts):
     rows = sample_texts()
     frame = spark.createDataFrame([(i, t, "", "") for i, t in rows], SCHEMA)
-    found = {r["doc_id"]: (r["class_id"], r["n_links"]) for r in near_duplicates(frame, block_ngrams=block_ngrams).collect()}
+    found = {r["doc_id"]: (r["class_id"], r["n_links"]) for r in near_duplicates(frame, block_ngrams=block_ngrams, block_texts=block_texts).collect()}
     assert found == plain_classes(rows)
 
 
