@@ -77,6 +77,23 @@ def test_incremental_runs_equal_one_full_load(spark, sf001):
     assert fact_keys(MartStore(spark, inc), 2) == fact_keys(MartStore(spark, full), 1)
 
 
+def test_a_monthly_run_reads_only_its_months(spark):
+    from martforge.plans.backfill import months_between, stored_by_month
+
+    days = {1: datetime(2019, 5, 7), 2: datetime(2021, 1, 31, 23), 3: datetime(2021, 2, 1), 4: datetime(2021, 3, 1), 5: None}
+    headers = spark.createDataFrame([*days.items(), (2, days[2])], "sales_order_id long, order_date timestamp_ntz")
+    lines = spark.createDataFrame([(order, 10 * order + i) for order in (*days, 6) for i in (1, 2, 2)],
+                                  "sales_order_id long, sales_order_detail_id long")
+    stored = stored_by_month(spark, Sources({"order_headers": headers, "order_details": lines}))
+    for cutoff, until, orders in ((None, datetime(2021, 2, 1), [1, 2]), (days[2], datetime(2021, 3, 1), [2, 3]), (days[3], datetime(2021, 3, 1), [3])):
+        source = months_between(stored, cutoff, until)
+        assert {r[0] for r in source.order_headers.select("sales_order_id").collect()} == set(orders)
+        assert source.order_headers.columns == headers.columns and source.order_details.columns == lines.columns
+        found = sorted(r["sales_order_detail_id"] for r in source.order_details.collect())
+        assert found == [10 * order + i for order in orders for i in (1, 2, 2)]
+        assert "PartitionFilters: [isnotnull(order_month" in source.order_details._jdf.queryExecution().executedPlan().toString()
+
+
 def test_monthly_backfill_adds_each_month_once(spark, sf001):
     from pyspark.sql import functions as F
     from martforge.operators import extracts as X
