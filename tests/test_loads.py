@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from martforge.config import PROCESS_NAME
+from martforge.jobs.common import first_load_tables
 from martforge.plans.sales_mart import run_sales_mart
-from martforge.plans.store import MartStore
+from martforge.plans.store import DIMENSION_TABLES, FACT_TABLES, MartStore
 from martforge.sources.tables import Sources
 
 R1 = datetime(2027, 1, 1, tzinfo=timezone.utc)
@@ -226,3 +227,10 @@ def test_command_counts_each_step_and_fails_with_the_load(spark, sf001, capsys,
     assert control["rows_loaded"] == rows[1, last[1]] + rows[1, last[2]]
     with pytest.raises(Exception):
         main([str(tmp_path / "nowhere"), str(tmp_path / "mart")])
+
+
+def test_a_load_without_facts_has_the_same_dimensions(spark, sf001):
+    full, without = first_load_tables(spark, sf001), first_load_tables(spark, sf001, with_facts=False)
+    for table in DIMENSION_TABLES:
+        assert sorted(map(str, without[table].collect())) == sorted(map(str, full[table].collect()))
+    assert all(without[table].isEmpty() for table in FACT_TABLES)
