@@ -24,6 +24,8 @@ from martforge.streaming.facts import append_batch
 MAX_GAP_DAYS = 400
 # Rows may arrive out of order by less than this; equal times at the end of a batch need some.
 DISORDER = "1 day"
+USED = ["order_id", "order_detail_id", "product_id", "unit_price", "order_qty", "line_total", "_header_order", "order_date",
+        "online_order", "customer_id", "store_id", "subtotal", "taxamt", "freight", "totaldue"]
 PARTIES = {"internet": ("fact_internet_sales", "dim_customer"), "reseller": ("fact_reseller_sales", "dim_reseller")}
 
 
@@ -55,10 +57,14 @@ def start_bounded_sales(joined: DataFrame, mart_dir: str, stream: str, checkpoin
     """Append the stream of ``lines_with_headers`` to both facts of a mart, and lines without a header to ``unmatched_lines``.
 
     A batch that is repeated after a restart replaces what it wrote before.
+    Its joined lines are first written to a folder of the stream, as three
+    tables are made from them and each would join the whole state again.
     """
     def append(rows: DataFrame, batch: int) -> None:
         store = MartStore(rows.sparkSession, mart_dir)
-        run, rows = store.last_run(), rows.persist()
+        run, joined_path = store.last_run(), f"{store.root}/joined_lines/stream={stream}"
+        rows.write.mode("overwrite").parquet(joined_path)
+        rows = store.spark.read.parquet(joined_path)
         rows.filter("_header_order is null").select("order_id", "order_detail_id", "product_id", "unit_price", "order_qty", "line_total") \
             .write.mode("overwrite").parquet(f"{unmatched_path(store)}/stream={stream}/batch={batch}")
         matched = rows.filter(F.col("order_date") >= wall_clock(cutoff))
@@ -66,7 +72,7 @@ def start_bounded_sales(joined: DataFrame, mart_dir: str, stream: str, checkpoin
             facts = fact_rows(matched, matched, channel, store.read("dim_product", run), store.read(party, run),
                               line_join=lambda lines, routed: routed)
             append_batch(facts, store, table, stream, batch)
-        rows.unpersist()
 
-    return joined.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint_path) \
+    # Other columns needn't be kept while a row waits.
+    return joined.select(*USED).writeStream.foreachBatch(append).option("checkpointLocation", checkpoint_path) \
         .outputMode("append").trigger(availableNow=True).start()
