@@ -12,6 +12,7 @@ lines are cut into blocks, each pair of blocks a unit of work of its own.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -107,21 +108,30 @@ def segments(length: int, edits: int) -> list[tuple[int, int]]:
     return list(zip(bounds, bounds[1:]))
 
 
-def segment_keys(line: str, edits: int) -> set[int]:
-    """Hashes under which ``line`` meets every line of its own or a smaller length within ``edits`` changes.
-
-    They keep 48 bits: rows get smaller, and a chance match only costs a comparison.
-    """
-    keys, n = set(), len(line)
+@lru_cache(maxsize=10_000)
+def _key_places(n: int, edits: int) -> list[tuple[int, int, int]]:
+    """(start, end, seed) of each substring that a line of ``n`` characters is filed under."""
+    places = []
     for length in range(max(edits + 1, n - edits), n + 1):
         longer = n - length
         for i, (start, end) in enumerate(segments(length, edits)):
             # Changes before the segment shift it by i at most, those behind it by the rest.
             low = max(start - i, start + longer - (edits - i), 0)
             high = min(start + i, start + longer + (edits - i), n - (end - start))
-            for at in range(low, high + 1):
-                keys.add(xxhash.xxh64_intdigest(line[at:at + end - start].encode(), length * (edits + 1) + i) >> 16)
-    return keys
+            places += [(at, at + end - start, length * (edits + 1) + i) for at in range(low, high + 1)]
+    return places
+
+
+def segment_keys(line: str, edits: int) -> set[int]:
+    """Hashes under which ``line`` meets every line of its own or a smaller length within ``edits`` changes.
+
+    They keep 48 bits: rows get smaller, and a chance match only costs a comparison.
+    """
+    digest, places = xxhash.xxh64_intdigest, _key_places(len(line), edits)
+    if line.isascii():
+        data = line.encode()
+        return {digest(data[start:end], seed) >> 16 for start, end, seed in places}
+    return {digest(line[start:end].encode(), seed) >> 16 for start, end, seed in places}
 
 
 def _segment_keys(edits: int, shortest: int):
