@@ -17,7 +17,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
@@ -51,8 +51,8 @@ def repeated_lines(documents: DataFrame, edits: int = EDITS, shortest: int = SHO
 
     # Only first occurrences are left, so a key met twice belongs to different lines.
     keys = texts.join(exact, "doc_id", "left").mapInArrow(_segment_keys(edits, shortest), "doc_id long, line int, key long")
-    shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    met = keys.join(shared, "key").groupBy("doc_id") \
+    shared = keys.withColumn("members", F.count(F.lit(1)).over(Window.partitionBy("key"))).where("members > 1")
+    met = shared.groupBy("doc_id") \
         .agg(F.collect_list(F.struct("line", "key", "members")).alias("lines"))
     near = _similar_lines(texts.join(met, "doc_id", "left"), edits, block_lines)
 

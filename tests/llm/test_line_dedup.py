@@ -107,3 +107,8 @@ def test_short_lines_go_only_if_equal(spark):
 
 def test_empty_table(spark):
     assert without_repeated_lines(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_segments_of_a_line_are_hashed_once(spark):
+    plan = repeated_lines(spark.createDataFrame([(1, "a line")], "doc_id long, text string"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow find(") == 1
