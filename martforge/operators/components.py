@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from martforge.config import checkpoint_dir
 from martforge.operators.skew import splittable
 
+# Edges for one task. Small graphs would else be cut into as many tasks, each with files of its own, as a session has partitions.
+TASK_EDGES = 10_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``id`` and ``component`` (the smallest id connected to it) of every node of ``edges`` (a long, b long).
@@ -23,13 +26,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
         .distinct().checkpoint()
     seen = _digest(state)
     while seen[0]:
+        # Never one task alone, whose output Spark would not spread again.
+        tasks = max(2, -(-seen[0] // TASK_EDGES))
+        state = state.coalesce(tasks)
         both = state.union(state.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        smallest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
-        larger = both.where("b > a").join(splittable(smallest, "a"), "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        smallest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m")).coalesce(tasks)
+        larger = both.where("b > a").join(splittable(smallest, "a").coalesce(tasks), "a").select(F.col("b").alias("a"), F.col("m").alias("b")) \
+            .coalesce(tasks).distinct().coalesce(tasks)
         smallest = larger.groupBy("a").agg(F.min("b").alias("m"))
         state = (
             larger.join(smallest, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-            .union(smallest.select("a", F.col("m").alias("b"))).distinct().checkpoint()
+            .union(smallest.select("a", F.col("m").alias("b"))).coalesce(tasks).distinct().coalesce(tasks).checkpoint()
         )
         before, seen = seen, _digest(state)
         if seen == before:

@@ -33,3 +33,25 @@ def test_components_of_a_long_chain_and_a_star(spark):
     for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect():
         found[r["component"]].add(r["id"])
     assert found == {0: set(range(41)), 100: set(range(100, 160)), 500: {500}, 98: {98, 99}}
+
+
+def test_a_small_graph_takes_few_tasks(spark):
+    settings = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    context = spark.sparkContext
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        context.setJobGroup("small-graph", "components of a chain")
+        edges = spark.createDataFrame([(i, i + 1) for i in range(6)], "a long, b long")
+        assert {r["component"] for r in connected_components(edges).collect()} == {0}
+        tracker = context.statusTracker()
+        jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup("small-graph")]
+        stages = {stage for job in jobs for stage in job.stageIds}
+        tasks = [info.numTasks for stage in stages if (info := tracker.getStageInfo(stage))]
+        # Only the first distinct edges and nodes are cut into all 40 partitions.
+        assert sum(n >= 40 for n in tasks) < len(tasks) / 4
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        for name, value in before.items():
+            spark.conf.set(name, value)
