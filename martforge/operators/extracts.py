@@ -104,11 +104,11 @@ def extract_customers(sources: Sources, cutoff: datetime = DEFAULT_CUTOFF, custo
     """
     accounts = sources.table("customer_accounts").select("customer_id", "person_id") \
         .join(customers or ordering_customer_ids(sources, cutoff), "customer_id", "left_semi")
-    persons = sources.table("persons").select(
+    persons = sources.spread("persons").select(
         F.col("business_entity_id").alias("person_id"),
         F.col("business_entity_id").alias("person_key"),
         "first_name", "last_name", *([] if "email_addresses" in sources.tables else ["email_addresses"]))
-    addresses = sources.table("addresses").select(
+    addresses = sources.spread("addresses").select(
         F.col("business_entity_id").alias("person_key"), "city", "state_province_id")
     provinces = sources.lookup("state_provinces").select(
         "state_province_id", F.col("name").alias("state"), F.col("country_name").alias("country"))
@@ -123,7 +123,10 @@ def extract_customers(sources: Sources, cutoff: datetime = DEFAULT_CUTOFF, custo
         .join(addresses, "person_key", "left")
         .join(provinces, "state_province_id", "left")
     )
-    return flat.select("customer_id", "first_name", "last_name", "email", "city", "state", "country").distinct()
+    columns = ["customer_id", "first_name", "last_name", "email", "city", "state", "country"]
+    # Tasks of the joins are cut by the size of their keys. Whole rows are far wider, so they are dealt anew before
+    # they are compared; otherwise one task would hold those of all its customers.
+    return flat.select(*columns).repartition(*columns).distinct()
 
 
 def sold_product_ids(sources: Sources, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:

@@ -22,6 +22,8 @@ FIXED_SIZE_TABLES = ("sales_territories", "state_provinces", "product_subcategor
 # Largest on-disk size at which a lookup table is broadcast by hint; beyond it
 # (or when the size cannot be measured) the join is left to the planner.
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
+# On-disk size from which names and addresses are never broadcast: in memory they take some thirty times as much.
+SPREAD_FROM_BYTES = 2 * 1024 * 1024
 
 GROWING_TABLES = ("order_headers", "order_details", "header_extract_text", "customer_accounts",
                   "persons", "addresses", "stores", "products")
@@ -101,6 +103,11 @@ class Sources:
         size = stored_size(df)
         return F.broadcast(df) if size is not None and size <= BROADCAST_LIMIT_BYTES else df
 
+    def spread(self, name: str) -> DataFrame:
+        """A growing table for joins that shuffle it once its files are measured to be large, so that no task holds it whole."""
+        df = self.table(name)
+        return df.hint("merge") if (stored_size(df) or 0) > SPREAD_FROM_BYTES else df
+
     def bounded(self, until: datetime | None) -> "Sources":
         """The same source seen with an order-date upper bound (or none)."""
         return replace(self, until=until)

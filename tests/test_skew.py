@@ -1,4 +1,4 @@
-"""Lookups with one key on half of the rows."""
+"""Lookups with one key on half of the rows, and tasks that would hold too much of a table."""
 
 from __future__ import annotations
 
@@ -6,7 +6,9 @@ from statistics import median
 
 from pyspark.sql import functions as F
 
+from martforge.operators.extracts import extract_customers
 from martforge.operators.skew import hot_keys, lookup_join, splittable
+from martforge.sources import tables
 
 
 def test_a_key_on_half_of_the_rows_is_not_gathered(spark):
@@ -55,3 +57,16 @@ def test_a_join_with_an_aggregate_splits_a_frequent_key(spark):
     finally:
         for name, value in before.items():
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def test_no_task_holds_all_persons_or_the_rows_of_all_its_customers(spark, sf001, monkeypatch):
+    sources = tables.Sources.from_dir(spark, sf001)
+    small = sorted(extract_customers(sources).collect(), key=str)
+    # Files of any size count as large.
+    monkeypatch.setattr(tables, "SPREAD_FROM_BYTES", 0)
+    found = extract_customers(sources)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    # Persons and addresses are joined on person_id and person_key; whole rows are dealt by all their columns.
+    assert "BroadcastHashJoin [person_" not in plan and plan.count("SortMergeJoin [person_") == 2
+    assert "REPARTITION_BY_COL" in plan
+    assert sorted(found.collect(), key=str) == small and len(small) > 100
